@@ -1,11 +1,14 @@
 """The layers derived from one set of landed messages: raw, parsed, quarantine, valid, clean
 and the alerts, each a lazy DataFrame.
 
-Copies of a message (the same topic, partition and offset) are removed as late as possible:
-every layer keeps only a slice of the messages (quarantined rows, one log source, injections),
-and that slice is de-duplicated after it is taken, so the shuffle that removes copies moves the
-slice rather than every raw message. The clean events need no separate step: their
-de-duplication on ``event_id`` already keeps one copy.
+In an exported topic, rows with the same topic, partition and offset are identical copies.
+Such copies are removed as late as possible: every layer keeps only a slice of the messages
+(quarantined rows, one log source, injections), and that slice is de-duplicated after it is
+taken, so the shuffle that removes copies moves the slice rather than every raw message. The
+clean events need no separate step: their de-duplication on ``event_id`` already keeps one copy.
+
+In a re-landed archive, rows of one position can differ (a later landing may hold other bytes),
+so the earliest landing of each position is chosen first, before any rule looks at the text.
 """
 
 from __future__ import annotations
@@ -26,29 +29,33 @@ RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
 
 
 class MessageLayers:
-    """Layers over landed rows that may hold several copies of one position.
+    """Layers over landed rows.
 
-    ``copies_identical`` says whether copies agree in every column (a re-exported topic) or
-    only in the message columns, with later landing times (a re-landed archive, where the
-    earliest landing stands for the message).
+    ``positions_unique`` is false when the rows may repeat a position as identical copies
+    (an exported topic); those are removed per slice. It is true for a table already holding
+    one row per position.
     """
 
-    def __init__(self, landed: DataFrame, copies_identical: bool = True):
+    def __init__(self, landed: DataFrame, positions_unique: bool = False):
         self.landed = landed.select(*RAW_COLUMNS)
-        self.copies_identical = copies_identical
+        self.positions_unique = positions_unique
 
     @classmethod
     def from_messages(cls, messages: DataFrame, ingested_at: Column | None = None):
-        return cls(land_messages(messages, ingested_at), copies_identical=True)
+        return cls(land_messages(messages, ingested_at), positions_unique=False)
 
     @classmethod
     def from_archive(cls, archive: DataFrame):
-        return cls(archive, copies_identical=False)
+        """A raw archive in which a position may have been landed more than once; the earliest
+        landing stands for the message."""
+        earliest = dedup.keep_first(archive.select(*RAW_COLUMNS), POSITION, ["ingested_at"])
+        return cls(earliest, positions_unique=True)
 
     def one_per_position(self, df: DataFrame) -> DataFrame:
-        if self.copies_identical:
-            return df.dropDuplicates(POSITION)
-        return dedup.keep_first(df, POSITION, ["ingested_at"])
+        return df if self.positions_unique else df.dropDuplicates(POSITION)
+
+    def _distinct_on(self):
+        return None if self.positions_unique else POSITION
 
     # -- message layers ------------------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -94,18 +101,23 @@ class MessageLayers:
     # -- detections ----------------------------------------------------------------------------
     def brute_force(self, threshold: int = DEFAULTS.brute_force_threshold,
                     events: DataFrame | None = None) -> DataFrame:
-        return detect.brute_force(self.valid_with_positions() if events is None else events,
-                                  threshold, distinct_on=None if events is not None else POSITION)
+        """Over the valid events, or over ``events`` (such as clean events) when given."""
+        if events is not None:
+            return detect.brute_force(events, threshold)
+        return detect.brute_force(self.valid_with_positions(), threshold,
+                                  distinct_on=self._distinct_on())
 
     def port_scan(self, threshold: int = DEFAULTS.port_scan_threshold, exact: bool = True,
                   events: DataFrame | None = None) -> DataFrame:
-        return detect.port_scan(self.valid_with_positions() if events is None else events,
-                                threshold, exact=exact,
-                                distinct_on=None if events is not None else POSITION)
+        if events is not None:
+            return detect.port_scan(events, threshold, exact=exact)
+        return detect.port_scan(self.valid_with_positions(), threshold, exact=exact,
+                                distinct_on=self._distinct_on())
 
     def sql_injection(self, events: DataFrame | None = None) -> DataFrame:
-        return detect.sql_injection(self.valid_with_positions() if events is None else events,
-                                    distinct_on=None if events is not None else POSITION)
+        if events is not None:
+            return detect.sql_injection(events)
+        return detect.sql_injection(self.valid_with_positions(), distinct_on=self._distinct_on())
 
     def alert_facts(self, events: DataFrame | None = None) -> DataFrame:
         """Facts built from this input's own detections rather than stored alert tables."""
