@@ -20,7 +20,7 @@ from logwarden.plans.layers import MessageLayers
 from logwarden.schemas import (ALERT_FACTS, ALERTS_BRUTEFORCE, ALERTS_DAILY, ALERTS_PORTSCAN,
                                ALERTS_SQLI, CLEAN_EVENTS, QUARANTINE, RAW_EVENTS,
                                THREAT_ACTORS)
-from logwarden.session import new_run_dir, use_utc
+from logwarden.session import materialize, new_run_dir, use_utc
 from logwarden.sources.lake import Lake, read_or_empty
 from logwarden.sources.tables import read_messages, read_table, table_path
 
@@ -162,7 +162,7 @@ def injection_signature_match_job(spark: SparkSession, root: str) -> DataFrame:
 def dedup_first_detections_job(spark: SparkSession, root: str) -> DataFrame:
     """The three detections on clean events: a redelivered message cannot inflate a count."""
     lay = layers(spark, root)
-    clean = lay.clean_events()
+    clean = materialize(lay.clean_events(), "clean_events")
     bf = lay.brute_force(events=clean).select(
         F.col("window_start").alias("detected_at"), "src_ip", "alert_type", "severity",
         F.col("failed_attempts").alias("event_count"))
@@ -217,8 +217,10 @@ def risk_ranking_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages_to_threat_actors_job(spark: SparkSession, root: str) -> DataFrame:
-    """Raw messages to risk-scored attackers, without the stored alert tables."""
-    return alerts.threat_actors(layers(spark, root).alert_facts())
+    """Raw messages to risk-scored attackers, without the stored alert tables. The rows the
+    three detections need are parsed once and kept as a table they all read."""
+    lay = layers(spark, root)
+    return alerts.threat_actors(lay.alert_facts(materialize(lay.detection_rows(), "detection_rows")))
 
 
 def _models(facts: DataFrame, bf: DataFrame, ps: DataFrame, sqli: DataFrame,
@@ -294,6 +296,7 @@ def replay_raw_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     use_utc(spark)
     archive = read_or_empty(spark, table_path(root, "landed_messages"), RAW_EVENTS)
     lay = MessageLayers.from_archive(archive)
+    lay.landed = materialize(lay.landed, "replay_landed")
     lake = Lake(spark, out or new_run_dir(spark, "replay_raw"))
     built = {("silver", "events"): lay.clean_events(),
              ("silver", "quarantine"): lay.quarantine(),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.config import DEFAULTS
+from logwarden.functions.signatures import is_injection
 from logwarden.operators import alerts, dedup, detect
 from logwarden.operators.landing import land_messages
 from logwarden.operators.parsing import parse_events, parse_landed
@@ -119,8 +120,19 @@ class MessageLayers:
             return detect.sql_injection(events)
         return detect.sql_injection(self.valid_with_positions(), distinct_on=self._distinct_on())
 
+    def detection_rows(self) -> DataFrame:
+        """Valid rows any detection looks at (auth failures, firewall flows, web injections),
+        one per position. Jobs running several detections start from this one frame: their
+        plans then share the same exchange, which Spark reuses, so the messages are scanned
+        and parsed once for all detections."""
+        wanted = (((F.col("source") == "auth") & (F.col("outcome") == "failure"))
+                  | (F.col("source") == "firewall")
+                  | ((F.col("source") == "web") & is_injection(F.col("http_path"))))
+        return self.one_per_position(self.valid_with_positions().filter(wanted))
+
     def alert_facts(self, events: DataFrame | None = None) -> DataFrame:
         """Facts built from this input's own detections rather than stored alert tables."""
-        return alerts.alert_facts(alerts.stage_brute_force(self.brute_force(events=events)),
-                                  alerts.stage_port_scan(self.port_scan(events=events)),
-                                  alerts.stage_sql_injection(self.sql_injection(events=events)))
+        rows = self.detection_rows() if events is None else events
+        return alerts.alert_facts(alerts.stage_brute_force(self.brute_force(events=rows)),
+                                  alerts.stage_port_scan(self.port_scan(events=rows)),
+                                  alerts.stage_sql_injection(self.sql_injection(events=rows)))

@@ -71,6 +71,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the work folder and return it read back.
+
+    Jobs that feed one intermediate result into several outputs use this so the result is
+    computed once; reading it back also cuts the lineage, so a lost executor does not replay
+    the whole upstream plan.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def as_local_path(path: str) -> str:
     """``file:`` URIs as plain paths, for messages and logs."""
     return path[len("file:"):] if path.startswith("file:") else path
