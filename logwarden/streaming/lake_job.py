@@ -21,11 +21,15 @@ from logwarden.operators.landing import land_stream
 from logwarden.operators.parsing import parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
 from logwarden.schemas import LAKE_TABLES, RAW_EVENTS
-from logwarden.session import use_utc
+from logwarden.session import use_rocksdb_state, use_utc
 from logwarden.sources.lake import Lake
 
 DOWNSTREAM = ("quarantine", "events", "alerts_bruteforce", "alerts_portscan", "alerts_sqli")
 STATEFUL = ("raw_events", "events", "alerts_bruteforce", "alerts_portscan")
+# Tables whose rows appear only once the watermark passes a window: a drain must run the
+# batch without new data that moves the watermark, or the last closed windows stay unwritten.
+EMIT_ON_WATERMARK = ("alerts_bruteforce", "alerts_portscan")
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 PARTITIONS = {"events": ["event_date", "source"]}
 
 
@@ -54,9 +58,16 @@ def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = Fa
               .option("checkpointLocation", lake.checkpoint(name)))
     if name in PARTITIONS:
         writer = writer.partitionBy(*PARTITIONS[name])
-    writer = (writer.trigger(availableNow=True) if available_now
-              else writer.trigger(processingTime=trigger_interval))
-    return writer.start(lake.path(layer, name))
+    if not available_now:
+        return writer.trigger(processingTime=trigger_interval).start(lake.path(layer, name))
+    # When draining, a batch without data only evicts state for the other tables; skip it.
+    spark = df.sparkSession
+    before = spark.conf.get(_NO_DATA_BATCHES, "true")
+    spark.conf.set(_NO_DATA_BATCHES, "true" if name in EMIT_ON_WATERMARK else "false")
+    try:
+        return writer.trigger(availableNow=True).start(lake.path(layer, name))
+    finally:
+        spark.conf.set(_NO_DATA_BATCHES, before)
 
 
 @dataclass
@@ -87,7 +98,7 @@ class SecurityLakeJob:
 
     def start(self, tables: tuple[str, ...] = ("raw_events", *DOWNSTREAM)) -> list[StreamingQuery]:
         """Start the queries on micro-batch triggers; they run until stopped."""
-        use_utc(self.spark)
+        use_rocksdb_state(use_utc(self.spark))
         queries = []
         if "raw_events" in tables:
             queries.append(self._start("raw_events", self.landing(), False))
@@ -111,7 +122,7 @@ class SecurityLakeJob:
     def drain(self, tables: tuple[str, ...] = ("raw_events", *DOWNSTREAM)) -> None:
         """Process everything available now and stop: landing first, so the downstream queries
         see all of its files, then the downstream queries."""
-        use_utc(self.spark)
+        use_rocksdb_state(use_utc(self.spark))
         if "raw_events" in tables:
             q = self._start("raw_events", self.landing(), True)
             q.awaitTermination()
