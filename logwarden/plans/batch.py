@@ -320,9 +320,10 @@ def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str
                       limit_minutes: int = DEFAULTS.freshness_limit_minutes) -> DataFrame:
     """Freshness, build, checks, write, report; each step runs only if all before it passed.
 
-    The three marts are built once into a staged version of the mart lake, checked there, and
-    published together by one commit only when all fourteen checks pass, so stored marts never
-    change on a failed run and readers never see a partial refresh.
+    The three marts are written once, as a staged version of the mart lake that readers do not
+    see; the checks run on that version, and one commit marker publishes the three together only
+    when all fourteen pass. Stored marts never change on a failed run and readers never see a
+    partial refresh.
     """
     use_utc(spark)
     as_of_col = _timestamp(as_of)
@@ -339,24 +340,23 @@ def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str
         return result()
 
     lake = Lake(spark, lake_root or new_run_dir(spark, "marts"))
-    facts = stored_facts(spark, root)
-    built = {"fct_security_alerts": facts, "agg_alerts_daily": alerts.alerts_daily(facts),
-             "dim_threat_actors": alerts.threat_actors(facts)}
-    staged = Lake(spark, f"{lake.root}/_staging/{int(dt.datetime.now().timestamp() * 1000)}")
-    staged.replace({("marts", n): df for n, df in built.items()})
-    staged_tables = {n: staged.read("marts", n, MART_TABLES[n]) for n in built}
+    version = lake.stage({("marts", "fct_security_alerts"): stored_facts(spark, root)})
+    facts = lake.read_staged("marts", "fct_security_alerts", version, ALERT_FACTS)
+    lake.stage({("marts", "agg_alerts_daily"): alerts.alerts_daily(facts),
+                ("marts", "dim_threat_actors"): alerts.threat_actors(facts)}, version=version)
+    staged = {n: lake.read_staged("marts", n, version, MART_TABLES[n]) for n in MART_TABLES}
     steps.append(("build", True, 0))
 
     bf, ps, sqli = stored_alerts(spark, root)
-    checked = checks.quality_checks(_models(staged_tables["fct_security_alerts"], bf, ps, sqli,
-                                            staged_tables["dim_threat_actors"]))
+    checked = checks.quality_checks(_models(staged["fct_security_alerts"], bf, ps, sqli,
+                                            staged["dim_threat_actors"]))
     failing = checked.filter(~F.col("passed")).count()
     steps.append(("checks", failing == 0, failing))
     if failing:
         return result()
 
-    lake.replace({("marts", n): df for n, df in staged_tables.items()})
-    written = sum(lake.read("marts", n, MART_TABLES[n]).count() for n in built)
+    lake.commit(version)
+    written = sum(lake.read("marts", n, MART_TABLES[n]).count() for n in MART_TABLES)
     steps.append(("write", True, written))
 
     found = reports.critical_alerts(lake.read("marts", "fct_security_alerts", ALERT_FACTS),

@@ -84,24 +84,43 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
 
-    def replace(self, tables: Mapping[tuple[str, str], DataFrame],
-                partition_by: Mapping[tuple[str, str], Sequence[str]] | None = None) -> str:
-        """Replace every ``(layer, name)`` table in ``tables`` in one commit; returns the version.
-
-        The data of each table goes to a new version folder first; the commit marker is created
-        only after all of them are complete.
-        """
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def stage(self, tables: Mapping[tuple[str, str], DataFrame],
+              partition_by: Mapping[tuple[str, str], Sequence[str]] | None = None,
+              version: str | None = None) -> str:
+        """Write every ``(layer, name)`` table as a new version folder, not yet visible to
+        readers; returns the version for :meth:`read_staged` and :meth:`commit`. Passing the
+        ``version`` of an earlier call adds tables to that uncommitted version."""
+        version = version or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         for (layer, name), df in tables.items():
             writer = df.write.format(self.format).mode("errorifexists")
             parts = (partition_by or {}).get((layer, name))
             if parts:
                 writer = writer.partitionBy(*parts)
-            writer.save(f"{self.path(layer, name)}/{_VERSION_PREFIX}{version}")
+            writer.save(self._version_path(layer, name, version))
+        return version
+
+    def commit(self, version: str) -> None:
+        """Make every table of a staged version visible at once: one marker file is created."""
         fs, marker = self._fs(f"{self.root}/{_COMMITS}/{version}")
         fs.create(marker, False).close()
+
+    def replace(self, tables: Mapping[tuple[str, str], DataFrame],
+                partition_by: Mapping[tuple[str, str], Sequence[str]] | None = None) -> str:
+        """Replace every ``(layer, name)`` table in ``tables`` in one commit; returns the version.
+        The commit marker is created only after all the tables are complete."""
+        version = self.stage(tables, partition_by)
+        self.commit(version)
         return version
 
+    def _version_path(self, layer: str, name: str, version: str) -> str:
+        return f"{self.path(layer, name)}/{_VERSION_PREFIX}{version}"
+
+    def read_staged(self, layer: str, name: str, version: str, schema: T.StructType) -> DataFrame:
+        """A staged (possibly uncommitted) version of a table, for checks before committing."""
+        return (self.spark.read.format(self.format).schema(schema)
+                .load(self._version_path(layer, name, version))
+                .select(*[f.name for f in schema.fields]))
+
     # -- reads ---------------------------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
         if self._current_version(layer, name):
