@@ -231,6 +231,19 @@ def _models(facts: DataFrame, bf: DataFrame, ps: DataFrame, sqli: DataFrame,
             "fct_security_alerts": facts, "dim_threat_actors": actors}
 
 
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register the staging models and the marts as temporary views, so they can be queried
+    with SQL by name (``stg_alerts_bruteforce``, ``fct_security_alerts``, ...). Views are lazy:
+    each query over them plans from the stored alert tables."""
+    bf, ps, sqli = stored_alerts(spark, root)
+    facts = stored_facts(spark, root)
+    views = {**_models(facts, bf, ps, sqli, alerts.threat_actors(facts)),
+             "agg_alerts_daily": alerts.alerts_daily(facts)}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)
+
+
 def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
     bf, ps, sqli = stored_alerts(spark, root)
     facts = stored_facts(spark, root)

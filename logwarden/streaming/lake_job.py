@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.config import DEFAULTS, Settings
 from logwarden.operators import dedup, detect
-from logwarden.operators.landing import land_stream
+from logwarden.operators.landing import land_messages, land_stream
 from logwarden.operators.parsing import parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
 from logwarden.schemas import LAKE_TABLES, RAW_EVENTS
@@ -75,16 +75,24 @@ class SecurityLakeJob:
     """The six streaming queries over one lake.
 
     ``source`` builds the message stream (see ``logwarden.sources.topic.read_topic_stream``).
+    ``run`` keeps them going on micro-batch triggers; ``drain`` processes what is available and
+    stops, landing first so the downstream queries see all of its output.
     """
 
     spark: SparkSession
     lake: Lake
     source: Callable[[], DataFrame]
     settings: Settings = DEFAULTS
+    dedupe_positions: bool = True
     progress: dict[str, list[dict]] = field(default_factory=dict)
 
     def landing(self) -> DataFrame:
-        return land_stream(self.source(), self.settings.landing_watermark)
+        """Landed rows. A folder feed may repeat positions (re-exported stretches), so they are
+        de-duplicated within the landing watermark; a Kafka source under a checkpoint delivers
+        each offset once, so ``dedupe_positions=False`` skips that state."""
+        if self.dedupe_positions:
+            return land_stream(self.source(), self.settings.landing_watermark)
+        return land_messages(self.source())
 
     def bronze_stream(self) -> DataFrame:
         return self.lake.read_stream("bronze", "raw_events", RAW_EVENTS)

@@ -52,3 +52,17 @@ def test_ranking_broadcasts_only_partition_offsets(spark, sf001):
     text = plan(ranked)
     assert "BroadcastExchange" in text
     assert "SinglePartition" not in text.split("BroadcastExchange")[0]
+
+
+def test_clean_table_reads_prune_partitions(spark, sf001):
+    text = plan(batch.lake_round_trip_job(spark, sf001).filter(
+        (F.col("event_date") == "2026-12-02") & (F.col("source") == "auth")))
+    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert "(source" in text.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_staging_and_marts_are_queryable_views(spark, sf001):
+    names = batch.register_views(spark, sf001)
+    assert "fct_security_alerts" in names and "stg_alerts_sqli" in names
+    n = spark.sql("SELECT count(*) AS n FROM fct_security_alerts").first().n
+    assert n == batch.stored_feed(spark, sf001).count()

@@ -62,3 +62,21 @@ def test_stream_equals_batch_on_closed_windows(spark):
     closed = sorted((r.window_start, r.src_ip, r.failed_attempts, r.severity)
                     for r in batch.collect() if r.window_start < T + dt.timedelta(minutes=10))
     assert streamed == closed and len(closed) == 2
+
+
+def test_window_waits_for_a_later_matching_row(spark):
+    """The rule's filter comes before the watermark, so only auth failures move it: a burst
+    followed only by web traffic stays unwritten until a later failure arrives."""
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    job = lake_job(spark, feed, lake_root=f"{work}/lake")
+    _write_batch(spark, feed, auth_failures(12, T, "198.51.100.8", 0))
+    job.drain(("raw_events", "alerts_bruteforce"))
+    web = [message(event(100 + i, ts=(T + dt.timedelta(hours=1, seconds=i)).isoformat() + "+00:00"),
+                   100 + i, broker=T + dt.timedelta(hours=1, seconds=i)) for i in range(5)]
+    _write_batch(spark, feed, web)
+    job.drain(("raw_events", "alerts_bruteforce"))
+    assert job.table("alerts_bruteforce").count() == 0
+    _write_batch(spark, feed, auth_failures(1, T + dt.timedelta(hours=2), "198.51.100.8", 200))
+    job.drain(("raw_events", "alerts_bruteforce"))
+    assert [r.failed_attempts for r in job.table("alerts_bruteforce").collect()] == [12]
