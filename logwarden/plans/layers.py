@@ -29,6 +29,17 @@ from logwarden.schemas import POSITION, QUARANTINE_COLUMNS, RAW_EVENTS, VALID_CO
 RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
 
 
+def spread_by_position(landed: DataFrame) -> DataFrame:
+    """Hash-partition landed rows by position when the input has fewer splits than the session
+    has cores, so the JSON parse that follows uses every core. Later removals of position
+    copies then find the rows already clustered and need no shuffle of their own. Inputs with
+    at least as many splits as cores (any large input) are left as they are."""
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= cores:
+        return landed
+    return landed.repartition(cores, *POSITION)
+
+
 class MessageLayers:
     """Layers over landed rows.
 
@@ -43,7 +54,8 @@ class MessageLayers:
 
     @classmethod
     def from_messages(cls, messages: DataFrame, ingested_at: Column | None = None):
-        return cls(land_messages(messages, ingested_at), positions_unique=False)
+        return cls(spread_by_position(land_messages(messages, ingested_at)),
+                   positions_unique=False)
 
     @classmethod
     def from_archive(cls, archive: DataFrame):
