@@ -33,11 +33,13 @@ def spread_by_position(landed: DataFrame) -> DataFrame:
     """Hash-partition landed rows by position when the input has fewer splits than the session
     has cores, so the JSON parse that follows uses every core. Later removals of position
     copies then find the rows already clustered and need no shuffle of their own. Inputs with
-    at least as many splits as cores (any large input) are left as they are."""
+    at least as many splits as cores (any large input) are left as they are. The partition
+    count is left to adaptive execution, which keeps partitions above its minimum size, so a
+    modest input on a large cluster is not cut into thousands of tiny tasks."""
     cores = landed.sparkSession.sparkContext.defaultParallelism
     if landed.rdd.getNumPartitions() >= cores:
         return landed
-    return landed.repartition(cores, *POSITION)
+    return landed.repartition(*POSITION)
 
 
 class MessageLayers:
