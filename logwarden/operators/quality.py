@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.config import VALID_SOURCES
-from logwarden.schemas import EVENT_FIELDS, QUARANTINE_COLUMNS, VALID_COLUMNS
+from logwarden.schemas import QUARANTINE_COLUMNS, VALID_COLUMNS
 
 Rule = tuple[str, Callable[[], Column]]
 
@@ -46,6 +46,3 @@ def valid_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return (classified.filter(F.col("rejection_reason").isNull())
             .select(*keep, *VALID_COLUMNS))
 
-
-__all__ = ["EVENT_FIELDS", "QUALITY_RULES", "classify", "quarantine_rows", "rejection_reason",
-           "valid_rows"]

@@ -22,7 +22,7 @@ from logwarden.schemas import (ALERT_FACTS, ALERTS_BRUTEFORCE, ALERTS_DAILY, ALE
                                THREAT_ACTORS)
 from logwarden.session import materialize, new_run_dir, use_utc
 from logwarden.sources.lake import Lake, read_or_empty
-from logwarden.sources.tables import read_messages, read_table, table_path
+from logwarden.sources.tables import read_messages, table_path
 
 log = logging.getLogger("logwarden")
 
@@ -377,6 +377,3 @@ def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str
     steps.append(("report", True, log_critical_alerts(found)))
     return result()
 
-
-def source_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)

@@ -7,7 +7,6 @@ folders for stream checkpoints and job outputs live under the cluster's ``spark.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,11 +97,3 @@ def materialize(df, name: str):
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def as_local_path(path: str) -> str:
-    """``file:`` URIs as plain paths, for messages and logs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
