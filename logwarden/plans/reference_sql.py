@@ -315,3 +315,24 @@ UNION ALL SELECT 'alerts_bruteforce', (SELECT count(*) FROM bf WHERE
 UNION ALL SELECT 'alerts_portscan', (SELECT count(*) FROM ps WHERE
   {_CLOSED.format(cond="source = 'firewall'")})
 UNION ALL SELECT 'alerts_sqli', (SELECT count(*) FROM sqli)"""
+
+# The message layers, every column except the landing time, which is the time a job runs.
+# These keep the raw text, so they decode bytes that are not UTF-8 with U+FFFD replacement via
+# ``utf8_replace(blob)``, which DuckDB lacks and the caller registers (Python's
+# ``bytes.decode("utf-8", "replace")``). The statements above only need whether text decodes.
+_TOPIC_TEXT = _TOPIC.replace("try(decode(value))", "utf8_replace(value)")
+
+PARSED_EVENTS_SQL = f"""WITH {_layers(_TOPIC_TEXT)}
+SELECT raw_json, kafka_ts, event_id, ts, source, host, src_ip, dst_ip, dst_port, "user", outcome,
+       http_method, http_path, http_status, user_agent, bytes, event_ts
+FROM timed"""
+QUARANTINED_MESSAGES_SQL = f"""WITH {_layers(_TOPIC_TEXT)}
+SELECT raw_json, kafka_ts, rejection_reason FROM classified WHERE rejection_reason IS NOT NULL"""
+VALID_EVENTS_SQL = f"""WITH {_layers(_TOPIC_TEXT)}
+SELECT kafka_ts, event_id, source, host, src_ip, dst_ip, dst_port, "user", outcome, http_method,
+       http_path, http_status, user_agent, bytes, event_ts
+FROM valid"""
+CLEAN_EVENTS_SQL = f"""WITH {_layers(_TOPIC_TEXT)}
+SELECT kafka_ts, event_id, source, host, src_ip, dst_ip, dst_port, "user", outcome, http_method,
+       http_path, http_status, user_agent, bytes, event_ts, CAST(event_ts AS DATE) AS event_date
+FROM clean"""

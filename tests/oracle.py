@@ -28,9 +28,15 @@ def _norm(v):
     return v
 
 
+def _utf8_replace(value):
+    return None if value is None else bytes(value).decode("utf-8", "replace")
+
+
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("utf8_replace", _utf8_replace, ["BLOB"], "VARCHAR",
+                        null_handling="special")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
