@@ -248,3 +248,20 @@ def test_published_messages_parse_back(spark):
         F.current_timestamp().alias("timestamp"))).valid_events()
     cols = ["event_id", "source", "src_ip", "user", "http_path", "bytes", "event_ts"]
     assert sorted(back.select(*cols).collect()) == sorted(lay.clean_events().select(*cols).collect())
+
+
+def test_with_position_on_sampled_ranges(spark):
+    """Enough rows per partition that Spark samples the sort bounds rather than reading all."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        df = (spark.range(0, 300_000, numPartitions=40)
+              .select((F.hash("id") % 1000).alias("score"), F.col("id").alias("key"))
+              .groupBy("key").agg(F.max("score").alias("score")))
+        got = with_position(df, [F.col("score").desc(), F.col("key").asc()])
+        rows = got.select("position", "score", "key").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r.position for r in rows] == list(range(1, 300_001))
+    assert [(r.score, r.key) for r in rows] == sorted(((r.score, r.key) for r in rows),
+                                                      key=lambda t: (-t[0], t[1]))
