@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--brute-force-threshold", type=int, default=DEFAULTS.brute_force_threshold)
     s.add_argument("--port-scan-threshold", type=int, default=DEFAULTS.port_scan_threshold)
     s.add_argument("--available-now", action="store_true", help="drain what is there and stop")
+    f = sub.add_parser("check-freshness", help="exit with status 1 when the clean table is stale")
+    f.add_argument("--root", required=True)
+    f.add_argument("--as-of", help="UTC time of the check; the current time when omitted")
     r = sub.add_parser("refresh", help="gated mart refresh")
     r.add_argument("--root", required=True)
     r.add_argument("--lake", required=True)
@@ -86,6 +89,16 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(50, truncate=False)
         return 0
+    if args.command == "check-freshness":
+        from logwarden.operators.checks import StaleDataError, assert_fresh
+
+        try:
+            lag = assert_fresh(batch.freshness_job(spark, args.root, as_of=args.as_of))
+        except StaleDataError as exc:
+            logging.getLogger("logwarden").error("%s", exc)
+            return 1
+        logging.getLogger("logwarden").info("fresh: lag %s minutes", lag)
+        return 0
     if args.command == "refresh":
         steps = batch.refresh_marts_job(spark, args.root, as_of=args.as_of, lake_root=args.lake)
         steps.show(truncate=False)

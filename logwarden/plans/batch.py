@@ -42,9 +42,9 @@ def _timestamp(as_of: dt.datetime | str | None) -> Column:
     return F.lit(as_of)
 
 
-def layers(spark: SparkSession, root: str) -> MessageLayers:
+def layers(spark: SparkSession, root: str, missing_ok: bool = False) -> MessageLayers:
     use_utc(spark)
-    return MessageLayers.from_messages(read_messages(spark, root))
+    return MessageLayers.from_messages(read_messages(spark, root, missing_ok))
 
 
 def stored_alerts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -252,7 +252,8 @@ def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reports ----------------------------------------------------------------------------------
 def overview_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    lay = layers(spark, root)
+    """Headline counts; every input that does not exist yet counts as empty."""
+    lay = layers(spark, root, missing_ok=True)
     return reports.overview_counts(lay.clean_events(), lay.quarantine(), stored_feed(spark, root))
 
 

@@ -51,3 +51,12 @@ def test_failing_checks_leave_marts_unchanged(spark):
 def test_stale_clean_table_stops_the_run(spark):
     steps = batch.refresh_marts_job(spark, scale("sf0.001"), as_of=dt.datetime(2027, 6, 1)).collect()
     assert [(r.step, r.passed) for r in steps] == [("freshness", False)]
+
+
+def test_overview_counts_missing_tables_as_empty(spark):
+    root = tempfile.mkdtemp(prefix="overview-test-")
+    assert tuple(batch.overview_counts_job(spark, root).first()) == (0, 0, 0, 0)
+    spark.createDataFrame([], ALERTS_PORTSCAN).write.parquet(f"{root}/alerts_portscan.parquet")
+    messages_df(spark, auth_failures(3, NOW, "10.0.0.9", 0)).write.parquet(
+        f"{root}/log_messages.parquet")
+    assert tuple(batch.overview_counts_job(spark, root).first()) == (3, 1, 0, 0)
