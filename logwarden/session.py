@@ -70,9 +70,12 @@ def work_dir(spark: SparkSession) -> str:
     folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        return found.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)  # so DataFrame.checkpoint() uses the same folder
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     path = tempfile.mkdtemp(prefix="logwarden-")
