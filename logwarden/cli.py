@@ -68,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--brute-force-threshold", type=int, default=DEFAULTS.brute_force_threshold)
     s.add_argument("--port-scan-threshold", type=int, default=DEFAULTS.port_scan_threshold)
     s.add_argument("--available-now", action="store_true", help="drain what is there and stop")
+    s.add_argument("--detect-after-dedup", action="store_true",
+                   help="run the detections on de-duplicated events")
     f = sub.add_parser("check-freshness", help="exit with status 1 when the clean table is stale")
     f.add_argument("--root", required=True)
     f.add_argument("--as-of", help="UTC time of the check; the current time when omitted")
@@ -112,7 +114,8 @@ def main(argv: list[str] | None = None) -> int:
                         port_scan_threshold=args.port_scan_threshold)
     job = SecurityLakeJob(spark, Lake(spark, args.lake), lambda: read_topic_stream(
         spark, folder=args.feed, bootstrap_servers=args.bootstrap_servers, topic=args.topic),
-        settings, dedupe_positions=not args.bootstrap_servers)
+        settings, dedupe_positions=not args.bootstrap_servers,
+        detect_after_dedup=args.detect_after_dedup)
     if args.available_now:
         job.drain()
         for name, rows in job.dropped_by_watermark().items():

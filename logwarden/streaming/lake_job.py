@@ -33,20 +33,28 @@ _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 PARTITIONS = {"events": ["event_date", "source"]}
 
 
-def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The five tables derived from a stream (or table) of landed rows."""
+def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
+                      detect_after_dedup: bool = False) -> dict[str, DataFrame]:
+    """The five tables derived from a stream (or table) of landed rows.
+
+    By default the detections read valid events before de-duplication, so a redelivered
+    message counts twice. With ``detect_after_dedup`` they read the de-duplicated events
+    instead: de-duplication and the windowed aggregation then run as two stateful steps under
+    the event-time watermark of the de-duplication.
+    """
     classified = classify(parse_landed(bronze, keep=()))
     valid = valid_rows(classified)
+    clean = dedup.clean_events_stream(valid, settings.dedup_watermark)
+    source, watermark = (clean, None) if detect_after_dedup else (valid,
+                                                                   settings.detection_watermark)
     return {
         "quarantine": quarantine_rows(classified),
-        "events": dedup.clean_events_stream(valid, settings.dedup_watermark),
-        "alerts_bruteforce": detect.brute_force(valid, settings.brute_force_threshold,
-                                                settings.window,
-                                                watermark=settings.detection_watermark),
-        "alerts_portscan": detect.port_scan(valid, settings.port_scan_threshold,
-                                            settings.window,
-                                            watermark=settings.detection_watermark),
-        "alerts_sqli": detect.sql_injection(valid),
+        "events": clean,
+        "alerts_bruteforce": detect.brute_force(source, settings.brute_force_threshold,
+                                                settings.window, watermark=watermark),
+        "alerts_portscan": detect.port_scan(source, settings.port_scan_threshold,
+                                            settings.window, watermark=watermark),
+        "alerts_sqli": detect.sql_injection(source),
     }
 
 
@@ -84,6 +92,7 @@ class SecurityLakeJob:
     source: Callable[[], DataFrame]
     settings: Settings = DEFAULTS
     dedupe_positions: bool = True
+    detect_after_dedup: bool = False
     progress: dict[str, list[dict]] = field(default_factory=dict)
 
     def landing(self) -> DataFrame:
@@ -110,7 +119,7 @@ class SecurityLakeJob:
         queries = []
         if "raw_events" in tables:
             queries.append(self._start("raw_events", self.landing(), False))
-        frames = downstream_frames(self.bronze_stream(), self.settings)
+        frames = downstream_frames(self.bronze_stream(), self.settings, self.detect_after_dedup)
         queries += [self._start(n, frames[n], False) for n in DOWNSTREAM if n in tables]
         return queries
 
@@ -138,7 +147,8 @@ class SecurityLakeJob:
         rest = [n for n in DOWNSTREAM if n in tables]
         if rest:
             self.lake.read("bronze", "raw_events", RAW_EVENTS)  # fails early if bronze is absent
-            frames = downstream_frames(self.bronze_stream(), self.settings)
+            frames = downstream_frames(self.bronze_stream(), self.settings,
+                                       self.detect_after_dedup)
             started = [self._start(n, frames[n], True) for n in rest]
             for q in started:
                 q.awaitTermination()

@@ -80,3 +80,24 @@ def test_window_waits_for_a_later_matching_row(spark):
     _write_batch(spark, feed, auth_failures(1, T + dt.timedelta(hours=2), "198.51.100.8", 200))
     job.drain(("raw_events", "alerts_bruteforce"))
     assert [r.failed_attempts for r in job.table("alerts_bruteforce").collect()] == [12]
+
+
+def test_detections_after_dedup_ignore_redelivered_copies(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    rows = auth_failures(6, T, "198.51.100.6", 0)
+    copies = [(k, v, t, p, o + 500, ts) for (k, v, t, p, o, ts) in rows]  # redelivered
+    distinct = auth_failures(10, T, "198.51.100.8", 200)
+    closing = auth_failures(1, T + dt.timedelta(minutes=20), "198.51.100.7", 900)
+    _write_batch(spark, feed, rows + copies + distinct + closing)
+    plain = lake_job(spark, feed, lake_root=f"{work}/plain")
+    plain.drain(("raw_events", "alerts_bruteforce"))
+    assert sorted((r.src_ip, r.failed_attempts)
+                  for r in plain.table("alerts_bruteforce").collect()) == [
+        ("198.51.100.6", 12), ("198.51.100.8", 10)]
+    deduped = lake_job(spark, feed, lake_root=f"{work}/deduped")
+    deduped.detect_after_dedup = True
+    deduped.drain(("raw_events", "events", "alerts_bruteforce"))
+    assert deduped.table("events").count() == 17
+    assert [(r.src_ip, r.failed_attempts) for r in deduped.table("alerts_bruteforce").collect()] \
+        == [("198.51.100.8", 10)]
