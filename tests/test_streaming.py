@@ -101,3 +101,18 @@ def test_detections_after_dedup_ignore_redelivered_copies(spark):
     assert deduped.table("events").count() == 17
     assert [(r.src_ip, r.failed_attempts) for r in deduped.table("alerts_bruteforce").collect()] \
         == [("198.51.100.8", 10)]
+
+
+def test_event_seen_before_a_restart_is_not_written_again(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    job = lake_job(spark, feed, lake_root=f"{work}/lake")
+    first = auth_failures(3, T, "198.51.100.9", 0)
+    _write_batch(spark, feed, first)
+    job.drain(("raw_events", "events"))
+    # The same event redelivered at a new offset, a minute later, after the restart.
+    k, v, t, p, o, ts = first[1]
+    _write_batch(spark, feed, [(k, v, t, p, 77, ts + dt.timedelta(minutes=1))])
+    job.drain(("raw_events", "events"))
+    assert job.table("raw_events").count() == 4
+    assert sorted(r.event_id for r in job.table("events").collect()) == ["e0", "e1", "e2"]
