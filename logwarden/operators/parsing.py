@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import parse_event_time
-from logwarden.schemas import PARSED_COLUMNS, PAYLOAD, POSITION
+from logwarden.schemas import PARSED_COLUMNS, POSITION, payload_subset
 
 
-def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION)) -> DataFrame:
+def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION),
+                 fields: tuple[str, ...] | None = None) -> DataFrame:
     """Decode ``raw_json`` and read the event time.
 
     Field names match exactly; absent names and JSON null give null; an integer field holding
@@ -18,9 +19,10 @@ def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION)) ->
 
     The decoded struct is expanded through ``inline(array(...))``: filters on its fields cannot
     be pushed below that generator, so each message is parsed once however many rules look at
-    the fields afterwards.
+    the fields afterwards. ``fields`` limits the decoded fields to what a consumer reads (the
+    quality-rule fields are always included).
     """
-    decoded = F.from_json(F.col("raw_json"), PAYLOAD)
+    decoded = F.from_json(F.col("raw_json"), payload_subset(fields))
     parsed = landed.select(*keep, "raw_json", "kafka_ts", "ingested_at",
                            F.inline(F.array(decoded)))
     return parsed.withColumn("event_ts", parse_event_time(F.col("ts")))

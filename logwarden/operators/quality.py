@@ -42,7 +42,8 @@ def quarantine_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 
 def valid_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Messages that pass every rule, typed, without the raw text and the ``ts`` text."""
+    """Messages that pass every rule, typed, without the raw text and the ``ts`` text. When the
+    parse decoded only some fields, only those are carried."""
     return (classified.filter(F.col("rejection_reason").isNull())
-            .select(*keep, *VALID_COLUMNS))
+            .select(*keep, *[c for c in VALID_COLUMNS if c in classified.columns]))
 

@@ -18,8 +18,8 @@ from logwarden.config import DEFAULTS
 from logwarden.operators import alerts, checks, detect, publish, reports
 from logwarden.plans.layers import MessageLayers
 from logwarden.schemas import (ALERT_FACTS, ALERTS_BRUTEFORCE, ALERTS_DAILY, ALERTS_PORTSCAN,
-                               ALERTS_SQLI, CLEAN_EVENTS, QUARANTINE, RAW_EVENTS,
-                               THREAT_ACTORS)
+                               ALERTS_SQLI, CLEAN_EVENTS, INJECTION_FIELDS, QUARANTINE,
+                               RAW_EVENTS, RULE_FIELDS, THREAT_ACTORS)
 from logwarden.session import materialize, new_run_dir, use_utc
 from logwarden.sources.lake import Lake, read_or_empty
 from logwarden.sources.tables import read_messages, table_path
@@ -119,11 +119,11 @@ def quarantine_by_reason_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivered_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.redelivered_events(layers(spark, root).valid_events())
+    return reports.redelivered_events(layers(spark, root).valid_events(RULE_FIELDS))
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.late_arrivals(layers(spark, root).valid_events())
+    return reports.late_arrivals(layers(spark, root).valid_events(RULE_FIELDS))
 
 
 # -- detections -------------------------------------------------------------------------------
@@ -156,7 +156,7 @@ def detect_sql_injection_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def injection_signature_match_job(spark: SparkSession, root: str) -> DataFrame:
-    return detect.signature_matches(layers(spark, root).valid_events())
+    return detect.signature_matches(layers(spark, root).valid_events(INJECTION_FIELDS))
 
 
 def dedup_first_detections_job(spark: SparkSession, root: str) -> DataFrame:

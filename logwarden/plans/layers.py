@@ -24,7 +24,8 @@ from logwarden.operators import alerts, dedup, detect
 from logwarden.operators.landing import land_messages
 from logwarden.operators.parsing import parse_events, parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
-from logwarden.schemas import POSITION, QUARANTINE_COLUMNS, RAW_EVENTS, VALID_COLUMNS
+from logwarden.schemas import (BRUTE_FORCE_FIELDS, INJECTION_FIELDS, PORT_SCAN_FIELDS, POSITION,
+                               QUARANTINE_COLUMNS, RAW_EVENTS, RULE_FIELDS, VALID_COLUMNS)
 
 RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
 
@@ -83,18 +84,25 @@ class MessageLayers:
     @cached_property
     def classified(self) -> DataFrame:
         """Parsed rows with their rejection reason and position, copies included."""
-        return classify(parse_landed(self.landed))
+        return self.classified_fields(None)
+
+    def classified_fields(self, fields: tuple[str, ...] | None) -> DataFrame:
+        """As :attr:`classified`, decoding only ``fields`` besides the rule fields."""
+        return classify(parse_landed(self.landed, fields=fields))
 
     def quarantine(self) -> DataFrame:
-        rows = quarantine_rows(self.classified, keep=POSITION)
+        rows = quarantine_rows(self.classified_fields(RULE_FIELDS), keep=POSITION)
         return self.one_per_position(rows).select(*QUARANTINE_COLUMNS)
 
-    def valid_with_positions(self) -> DataFrame:
+    def valid_with_positions(self, fields: tuple[str, ...] | None = None) -> DataFrame:
         """Valid rows with their position; copies of a position are still present."""
-        return valid_rows(self.classified, keep=POSITION)
+        return valid_rows(self.classified_fields(fields), keep=POSITION)
 
-    def valid_events(self) -> DataFrame:
-        return self.one_per_position(self.valid_with_positions()).select(*VALID_COLUMNS)
+    def valid_events(self, fields: tuple[str, ...] | None = None) -> DataFrame:
+        """One row per valid message; with ``fields``, only those payload fields (and the rule
+        fields) are decoded and carried."""
+        rows = self.one_per_position(self.valid_with_positions(fields))
+        return rows.select(*[c for c in VALID_COLUMNS if c in rows.columns])
 
     def clean_events(self) -> DataFrame:
         return dedup.clean_events(self.valid_with_positions())
@@ -102,7 +110,7 @@ class MessageLayers:
     def counts(self) -> DataFrame:
         """Rows received, positions landed, quarantined, valid and clean, in one pass over one
         parse: each is a distinct count, which Spark plans as one expanded aggregation."""
-        c = self.classified
+        c = self.classified_fields(RULE_FIELDS)
         position = F.struct(*[F.col(p) for p in POSITION])
         ok = F.col("rejection_reason").isNull()
         out = c.agg(
@@ -119,20 +127,21 @@ class MessageLayers:
         """Over the valid events, or over ``events`` (such as clean events) when given."""
         if events is not None:
             return detect.brute_force(events, threshold)
-        return detect.brute_force(self.valid_with_positions(), threshold,
+        return detect.brute_force(self.valid_with_positions(BRUTE_FORCE_FIELDS), threshold,
                                   distinct_on=self._distinct_on())
 
     def port_scan(self, threshold: int = DEFAULTS.port_scan_threshold, exact: bool = True,
                   events: DataFrame | None = None) -> DataFrame:
         if events is not None:
             return detect.port_scan(events, threshold, exact=exact)
-        return detect.port_scan(self.valid_with_positions(), threshold, exact=exact,
-                                distinct_on=self._distinct_on())
+        return detect.port_scan(self.valid_with_positions(PORT_SCAN_FIELDS), threshold,
+                                exact=exact, distinct_on=self._distinct_on())
 
     def sql_injection(self, events: DataFrame | None = None) -> DataFrame:
         if events is not None:
             return detect.sql_injection(events)
-        return detect.sql_injection(self.valid_with_positions(), distinct_on=self._distinct_on())
+        return detect.sql_injection(self.valid_with_positions(INJECTION_FIELDS),
+                                    distinct_on=self._distinct_on())
 
     def detection_rows(self) -> DataFrame:
         """Valid rows any detection looks at (auth failures, firewall flows, web injections),
@@ -142,7 +151,8 @@ class MessageLayers:
         wanted = (((F.col("source") == "auth") & (F.col("outcome") == "failure"))
                   | (F.col("source") == "firewall")
                   | ((F.col("source") == "web") & is_injection(F.col("http_path"))))
-        return self.one_per_position(self.valid_with_positions().filter(wanted))
+        fields = tuple(dict.fromkeys(BRUTE_FORCE_FIELDS + PORT_SCAN_FIELDS + INJECTION_FIELDS))
+        return self.one_per_position(self.valid_with_positions(fields).filter(wanted))
 
     def alert_facts(self, events: DataFrame | None = None) -> DataFrame:
         """Facts built from this input's own detections rather than stored alert tables."""

@@ -26,6 +26,21 @@ EVENT_FIELDS = [n for n in PAYLOAD_FIELDS if n != "ts"]
 
 POSITION = ["topic", "partition", "offset"]
 
+# Payload fields each consumer reads. The quality rules need the first four everywhere.
+RULE_FIELDS = ("event_id", "ts", "src_ip", "source")
+BRUTE_FORCE_FIELDS = (*RULE_FIELDS, "outcome", "user")
+PORT_SCAN_FIELDS = (*RULE_FIELDS, "dst_ip", "dst_port")
+INJECTION_FIELDS = (*RULE_FIELDS, "host", "http_method", "http_path", "http_status", "user_agent")
+
+
+def payload_subset(fields=None) -> T.StructType:
+    """The payload schema restricted to ``fields`` (all fields when None), in wire order. The
+    JSON parser then skips the values of other keys instead of converting them."""
+    if fields is None:
+        return PAYLOAD
+    wanted = set(fields) | set(RULE_FIELDS)
+    return T.StructType([f for f in PAYLOAD.fields if f.name in wanted])
+
 # bronze/raw_events
 RAW_EVENTS = _struct(("kafka_key", S), ("raw_json", S), ("topic", S), ("partition", I),
                      ("offset", L), ("kafka_ts", TS), ("ingested_at", TS))

@@ -20,7 +20,8 @@ from logwarden.operators import dedup, detect
 from logwarden.operators.landing import land_messages, land_stream
 from logwarden.operators.parsing import parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
-from logwarden.schemas import LAKE_TABLES, RAW_EVENTS
+from logwarden.schemas import (BRUTE_FORCE_FIELDS, INJECTION_FIELDS, LAKE_TABLES,
+                               PORT_SCAN_FIELDS, RAW_EVENTS, RULE_FIELDS)
 from logwarden.session import use_rocksdb_state, use_utc
 from logwarden.sources.lake import Lake
 
@@ -42,19 +43,27 @@ def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
     instead: de-duplication and the windowed aggregation then run as two stateful steps under
     the event-time watermark of the de-duplication.
     """
-    classified = classify(parse_landed(bronze, keep=()))
-    valid = valid_rows(classified)
-    clean = dedup.clean_events_stream(valid, settings.dedup_watermark)
-    source, watermark = (clean, None) if detect_after_dedup else (valid,
-                                                                   settings.detection_watermark)
+    def valid(fields=None):
+        return valid_rows(classify(parse_landed(bronze, keep=(), fields=fields)))
+
+    clean = dedup.clean_events_stream(valid(), settings.dedup_watermark)
+    if detect_after_dedup:
+        sources = dict.fromkeys(("bf", "ps", "sqli"), clean)
+        watermark = None
+    else:
+        # Each detection parses only the fields it reads.
+        sources = {"bf": valid(BRUTE_FORCE_FIELDS), "ps": valid(PORT_SCAN_FIELDS),
+                   "sqli": valid(INJECTION_FIELDS)}
+        watermark = settings.detection_watermark
     return {
-        "quarantine": quarantine_rows(classified),
+        "quarantine": quarantine_rows(classify(parse_landed(bronze, keep=(),
+                                                            fields=RULE_FIELDS))),
         "events": clean,
-        "alerts_bruteforce": detect.brute_force(source, settings.brute_force_threshold,
+        "alerts_bruteforce": detect.brute_force(sources["bf"], settings.brute_force_threshold,
                                                 settings.window, watermark=watermark),
-        "alerts_portscan": detect.port_scan(source, settings.port_scan_threshold,
+        "alerts_portscan": detect.port_scan(sources["ps"], settings.port_scan_threshold,
                                             settings.window, watermark=watermark),
-        "alerts_sqli": detect.sql_injection(source),
+        "alerts_sqli": detect.sql_injection(sources["sqli"]),
     }
 
 
