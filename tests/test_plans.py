@@ -66,3 +66,9 @@ def test_staging_and_marts_are_queryable_views(spark, sf001):
     assert "fct_security_alerts" in names and "stg_alerts_sqli" in names
     n = spark.sql("SELECT count(*) AS n FROM fct_security_alerts").first().n
     assert n == batch.stored_feed(spark, sf001).count()
+
+
+def test_detections_decode_only_their_fields(spark, sf001):
+    text = optimized(batch.layers(spark, sf001).brute_force())
+    decoded = text.split("from_json(")[1].split(", raw_json")[0]
+    assert decoded.count("StructField(") == 6 and "http_path" not in decoded
