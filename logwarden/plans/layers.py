@@ -13,8 +13,6 @@ so the earliest landing of each position is chosen first, before any rule looks
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,13 +79,9 @@ class MessageLayers:
     def parsed(self) -> DataFrame:
         return parse_events(self.raw())
 
-    @cached_property
-    def classified(self) -> DataFrame:
-        """Parsed rows with their rejection reason and position, copies included."""
-        return self.classified_fields(None)
-
-    def classified_fields(self, fields: tuple[str, ...] | None) -> DataFrame:
-        """As :attr:`classified`, decoding only ``fields`` besides the rule fields."""
+    def classified_fields(self, fields: tuple[str, ...] | None = None) -> DataFrame:
+        """Parsed rows with their rejection reason and position, copies included, decoding
+        ``fields`` besides the rule fields (all fields when None)."""
         return classify(parse_landed(self.landed, fields=fields))
 
     def quarantine(self) -> DataFrame:
@@ -145,9 +139,9 @@ class MessageLayers:
 
     def detection_rows(self) -> DataFrame:
         """Valid rows any detection looks at (auth failures, firewall flows, web injections),
-        one per position. Jobs running several detections start from this one frame: their
-        plans then share the same exchange, which Spark reuses, so the messages are scanned
-        and parsed once for all detections."""
+        one per position, with the fields the three detections read. A job running all three
+        writes this frame once and feeds them from it, so the messages are parsed once; Spark
+        would not share the work by itself, since each detection prunes different columns."""
         wanted = (((F.col("source") == "auth") & (F.col("outcome") == "failure"))
                   | (F.col("source") == "firewall")
                   | ((F.col("source") == "web") & is_injection(F.col("http_path"))))
@@ -155,7 +149,8 @@ class MessageLayers:
         return self.one_per_position(self.valid_with_positions(fields).filter(wanted))
 
     def alert_facts(self, events: DataFrame | None = None) -> DataFrame:
-        """Facts built from this input's own detections rather than stored alert tables."""
+        """Facts built from this input's own detections rather than stored alert tables, over
+        ``events`` (such as a written :meth:`detection_rows`) or the detection rows."""
         rows = self.detection_rows() if events is None else events
         return alerts.alert_facts(alerts.stage_brute_force(self.brute_force(events=rows)),
                                   alerts.stage_port_scan(self.port_scan(events=rows)),
