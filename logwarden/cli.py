@@ -67,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--trigger", default=DEFAULTS.trigger_interval)
     s.add_argument("--brute-force-threshold", type=int, default=DEFAULTS.brute_force_threshold)
     s.add_argument("--port-scan-threshold", type=int, default=DEFAULTS.port_scan_threshold)
+    s.add_argument("--max-offsets-per-trigger", type=int, help="Kafka rate limit per trigger")
+    s.add_argument("--max-files-per-trigger", type=int, help="folder-feed rate limit per trigger")
     s.add_argument("--available-now", action="store_true", help="drain what is there and stop")
     s.add_argument("--detect-after-dedup", action="store_true",
                    help="run the detections on de-duplicated events")
@@ -111,9 +113,13 @@ def main(argv: list[str] | None = None) -> int:
 
     settings = Settings(trigger_interval=args.trigger,
                         brute_force_threshold=args.brute_force_threshold,
-                        port_scan_threshold=args.port_scan_threshold)
+                        port_scan_threshold=args.port_scan_threshold,
+                        max_files_per_trigger=args.max_files_per_trigger,
+                        max_offsets_per_trigger=args.max_offsets_per_trigger)
     job = SecurityLakeJob(spark, Lake(spark, args.lake), lambda: read_topic_stream(
-        spark, folder=args.feed, bootstrap_servers=args.bootstrap_servers, topic=args.topic),
+        spark, folder=args.feed, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
+        max_files_per_trigger=args.max_files_per_trigger,
+        max_offsets_per_trigger=args.max_offsets_per_trigger),
         settings, dedupe_positions=not args.bootstrap_servers,
         detect_after_dedup=args.detect_after_dedup)
     if args.available_now:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.config import DEFAULTS, Settings
@@ -32,6 +33,7 @@ STATEFUL = ("raw_events", "events", "alerts_bruteforce", "alerts_portscan")
 EMIT_ON_WATERMARK = ("alerts_bruteforce", "alerts_portscan")
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 PARTITIONS = {"events": ["event_date", "source"]}
+LAYOUT_KEYS = {"events": "event_id"}
 
 
 def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
@@ -67,10 +69,23 @@ def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
     }
 
 
+def laid_out(df: DataFrame, name: str, files_per_folder: int) -> DataFrame:
+    """Rows of a partitioned table grouped so each trigger writes about ``files_per_folder``
+    files into each layout folder. Without it every state partition would write a small file
+    into every folder on every trigger; a hash bucket of the key spreads a busy folder (the
+    current day) over several writers instead of one."""
+    if name not in PARTITIONS:
+        return df
+    bucket = F.pmod(F.hash(F.col(LAYOUT_KEYS[name])), F.lit(files_per_folder))
+    return df.repartition(*[F.col(c) for c in PARTITIONS[name]], bucket)
+
+
 def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = False,
-               trigger_interval: str = DEFAULTS.trigger_interval) -> StreamingQuery:
+               trigger_interval: str = DEFAULTS.trigger_interval,
+               files_per_folder: int = DEFAULTS.files_per_layout_folder) -> StreamingQuery:
     """Append ``df`` to its lake table as a named query with its own checkpoint."""
     layer, _ = LAKE_TABLES[name]
+    df = laid_out(df, name, files_per_folder)
     writer = (df.writeStream.format(lake.format).outputMode("append").queryName(name)
               .option("checkpointLocation", lake.checkpoint(name)))
     if name in PARTITIONS:
@@ -113,11 +128,13 @@ class SecurityLakeJob:
         return land_messages(self.source())
 
     def bronze_stream(self) -> DataFrame:
-        return self.lake.read_stream("bronze", "raw_events", RAW_EVENTS)
+        return self.lake.read_stream("bronze", "raw_events", RAW_EVENTS,
+                                     self.settings.max_files_per_trigger)
 
     def _start(self, name: str, df: DataFrame, available_now: bool) -> StreamingQuery:
         return start_sink(df, self.lake, name, available_now=available_now,
-                          trigger_interval=self.settings.trigger_interval)
+                          trigger_interval=self.settings.trigger_interval,
+                          files_per_folder=self.settings.files_per_layout_folder)
 
     def _record(self, q: StreamingQuery) -> None:
         self.progress.setdefault(q.name, []).extend(q.recentProgress)

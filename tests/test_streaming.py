@@ -116,3 +116,21 @@ def test_event_seen_before_a_restart_is_not_written_again(spark):
     job.drain(("raw_events", "events"))
     assert job.table("raw_events").count() == 4
     assert sorted(r.event_id for r in job.table("events").collect()) == ["e0", "e1", "e2"]
+
+
+def test_clean_table_writes_few_files_per_folder(spark):
+    import os
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    rows = [message(event(i, source=["auth", "web", "firewall"][i % 3], outcome="success"), i,
+                    broker=T + dt.timedelta(seconds=i)) for i in range(300)]
+    _write_batch(spark, feed, rows)
+    job = lake_job(spark, feed, lake_root=f"{work}/lake")
+    job.drain(("raw_events", "events"))
+    folders = {}
+    for root, _, files in os.walk(f"{work}/lake/silver/events"):
+        n = sum(f.endswith(".parquet") for f in files)
+        if n:
+            folders[root] = n
+    assert len(folders) == 3 and max(folders.values()) <= job.settings.files_per_layout_folder
