@@ -156,7 +156,9 @@ def detect_sql_injection_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def injection_signature_match_job(spark: SparkSession, root: str) -> DataFrame:
-    return detect.signature_matches(layers(spark, root).valid_events(INJECTION_FIELDS))
+    """Each distinct web path of the valid events with its verdict. Copies of a message carry
+    the same path, so the distinct paths are taken straight from the valid rows."""
+    return detect.signature_matches(layers(spark, root).valid_with_positions(INJECTION_FIELDS))
 
 
 def dedup_first_detections_job(spark: SparkSession, root: str) -> DataFrame:
