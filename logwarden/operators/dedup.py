@@ -30,10 +30,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 def clean_events(valid: DataFrame, order: Sequence[str] = CLEAN_ORDER) -> DataFrame:
     """Batch: one row per ``event_id``, the earliest delivered copy, however far apart copies
-    arrived, plus ``event_date``. ``valid`` must carry the ordering columns."""
+    arrived, plus ``event_date``. ``valid`` must carry the ordering columns; of the event
+    columns it carries only those ``valid`` has, so a job that reads a few fields shuffles only
+    those."""
     order = [c for c in order if c in valid.columns]
     kept = keep_first(valid, ["event_id"], order)
-    return kept.withColumn("event_date", utc_date(F.col("event_ts"))).select(*CLEAN_COLUMNS)
+    kept = kept.withColumn("event_date", utc_date(F.col("event_ts")))
+    return kept.select(*[c for c in CLEAN_COLUMNS if c in kept.columns])
 
 
 def clean_events_stream(valid: DataFrame, watermark: str = "10 minutes") -> DataFrame:

@@ -18,8 +18,9 @@ from logwarden.config import DEFAULTS
 from logwarden.operators import alerts, checks, detect, publish, reports
 from logwarden.plans.layers import MessageLayers
 from logwarden.schemas import (ALERT_FACTS, ALERTS_BRUTEFORCE, ALERTS_DAILY, ALERTS_PORTSCAN,
-                               ALERTS_SQLI, CLEAN_EVENTS, INJECTION_FIELDS, QUARANTINE,
-                               RAW_EVENTS, RULE_FIELDS, THREAT_ACTORS)
+                               ALERTS_SQLI, BRUTE_FORCE_FIELDS, CLEAN_EVENTS,
+                               INJECTION_FIELDS, PORT_SCAN_FIELDS, QUARANTINE, RAW_EVENTS,
+                               RULE_FIELDS, THREAT_ACTORS)
 from logwarden.session import materialize, new_run_dir, use_utc
 from logwarden.sources.lake import Lake, read_or_empty
 from logwarden.sources.tables import read_messages, table_path
@@ -164,7 +165,8 @@ def injection_signature_match_job(spark: SparkSession, root: str) -> DataFrame:
 def dedup_first_detections_job(spark: SparkSession, root: str) -> DataFrame:
     """The three detections on clean events: a redelivered message cannot inflate a count."""
     lay = layers(spark, root)
-    clean = materialize(lay.clean_events(), "clean_events")
+    fields = tuple(dict.fromkeys(BRUTE_FORCE_FIELDS + PORT_SCAN_FIELDS + INJECTION_FIELDS))
+    clean = materialize(lay.clean_events(fields), "clean_events")
     bf = lay.brute_force(events=clean).select(
         F.col("window_start").alias("detected_at"), "src_ip", "alert_type", "severity",
         F.col("failed_attempts").alias("event_count"))
@@ -256,7 +258,8 @@ def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
 def overview_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Headline counts; every input that does not exist yet counts as empty."""
     lay = layers(spark, root, missing_ok=True)
-    return reports.overview_counts(lay.clean_events(), lay.quarantine(), stored_feed(spark, root))
+    return reports.overview_counts(lay.clean_events(RULE_FIELDS), lay.quarantine(),
+                                   stored_feed(spark, root))
 
 
 def alerts_by_type_job(spark: SparkSession, root: str) -> DataFrame:
@@ -268,11 +271,12 @@ def alerts_by_severity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def volume_by_minute_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.volume_by_minute(layers(spark, root).clean_events())
+    return reports.volume_by_minute(layers(spark, root).clean_events(RULE_FIELDS))
 
 
 def volume_pivot_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.volume_pivot(reports.volume_by_minute(layers(spark, root).clean_events()))
+    return reports.volume_pivot(reports.volume_by_minute(
+        layers(spark, root).clean_events(RULE_FIELDS)))
 
 
 def latest_alerts_job(spark: SparkSession, root: str, k: int = DEFAULTS.latest_alerts_k) -> DataFrame:
@@ -301,7 +305,8 @@ def log_critical_alerts(found: DataFrame) -> int:
 
 def freshness_job(spark: SparkSession, root: str, as_of=None,
                   limit_minutes: int = DEFAULTS.freshness_limit_minutes) -> DataFrame:
-    return checks.freshness(layers(spark, root).clean_events(), _timestamp(as_of), limit_minutes)
+    return checks.freshness(layers(spark, root).clean_events(RULE_FIELDS), _timestamp(as_of),
+                            limit_minutes)
 
 
 # -- replay -----------------------------------------------------------------------------------
@@ -350,7 +355,8 @@ def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str
     def result() -> DataFrame:
         return spark.createDataFrame(steps, "step string, passed boolean, detail long")
 
-    fresh = checks.freshness(layers(spark, root).clean_events(), as_of_col, limit_minutes).first()
+    fresh = checks.freshness(layers(spark, root).clean_events(RULE_FIELDS), as_of_col,
+                             limit_minutes).first()
     steps.append(("freshness", not fresh["stale"], fresh["lag_minutes"]))
     if fresh["stale"]:
         return result()

@@ -98,8 +98,10 @@ class MessageLayers:
         rows = self.one_per_position(self.valid_with_positions(fields))
         return rows.select(*[c for c in VALID_COLUMNS if c in rows.columns])
 
-    def clean_events(self) -> DataFrame:
-        return dedup.clean_events(self.valid_with_positions())
+    def clean_events(self, fields: tuple[str, ...] | None = None) -> DataFrame:
+        """One row per event ID; with ``fields``, only those payload fields (and the rule
+        fields) are decoded and shuffled."""
+        return dedup.clean_events(self.valid_with_positions(fields))
 
     def counts(self) -> DataFrame:
         """Rows received, positions landed, quarantined, valid and clean, in one pass over one
