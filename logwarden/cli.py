@@ -31,6 +31,8 @@ BATCH_JOBS = {
     "alert_feed": batch.alert_feed_job,
     "alert_facts": batch.alert_facts_job,
     "alerts_daily": batch.alerts_daily_job,
+    "alerts_hourly": batch.alerts_hourly_job,
+    "landing_progress": batch.landing_progress_job,
     "threat_actors": batch.threat_actors_job,
     "risk_ranking": batch.risk_ranking_job,
     "messages_to_threat_actors": batch.messages_to_threat_actors_job,

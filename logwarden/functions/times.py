@@ -34,6 +34,12 @@ def minute_floor(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_MINUTE)))
 
 
+def hour_floor(ts: Column) -> Column:
+    """The whole UTC hour containing ``ts``."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(60 * _MICROS_PER_MINUTE)))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of ``ts``."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.config import VALID_SOURCES
-from logwarden.functions.times import minute_floor
+from logwarden.functions.times import hour_floor, minute_floor
 
 _MICROS = 1_000_000.0
 
@@ -113,3 +113,24 @@ def ingest_reconciliation(messages: DataFrame, landed: DataFrame, quarantined: D
                       "quarantined": row_count(quarantined), "valid": row_count(valid),
                       "clean": row_count(clean)})
     return counts.withColumn("redelivered", F.col("valid") - F.col("clean"))
+
+
+def alerts_hourly(facts: DataFrame) -> DataFrame:
+    """Alerts and exact distinct attackers per UTC hour, alert type and severity: the incident
+    view between the live feed and the daily summary."""
+    return (facts.groupBy(hour_floor(F.col("detected_at")).alias("alert_hour"), "alert_type",
+                          "severity")
+            .agg(F.count(F.lit(1)).alias("alert_count"),
+                 F.count_distinct("src_ip").alias("distinct_attackers")))
+
+
+def landing_progress(raw: DataFrame) -> DataFrame:
+    """Per topic partition of the raw table: messages landed, lowest and highest offset, how
+    many offsets in between are missing (lost to retention or not yet landed) and the newest
+    broker time. A partition whose newest broker time lags the others is stalled."""
+    grouped = raw.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"), F.max("kafka_ts").alias("latest_kafka_ts"))
+    gaps = F.col("last_offset") - F.col("first_offset") + F.lit(1) - F.col("messages")
+    return grouped.select("topic", "partition", "messages", "first_offset", "last_offset",
+                          gaps.alias("missing_offsets"), "latest_kafka_ts")

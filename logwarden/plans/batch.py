@@ -262,6 +262,15 @@ def overview_counts_job(spark: SparkSession, root: str) -> DataFrame:
                                    stored_feed(spark, root))
 
 
+def alerts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.alerts_hourly(stored_facts(spark, root))
+
+
+def landing_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    """Offsets landed per topic partition, from the raw landing of the exported topic."""
+    return reports.landing_progress(layers(spark, root).raw())
+
+
 def alerts_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.count_by(stored_feed(spark, root), "alert_type")
 

@@ -336,3 +336,14 @@ CLEAN_EVENTS_SQL = f"""WITH {_layers(_TOPIC_TEXT)}
 SELECT kafka_ts, event_id, source, host, src_ip, dst_ip, dst_port, "user", outcome, http_method,
        http_path, http_status, user_agent, bytes, event_ts, CAST(event_ts AS DATE) AS event_date
 FROM clean"""
+
+ALERTS_HOURLY_SQL = f"""WITH {_STORED}
+SELECT date_trunc('hour', detected_at) AS alert_hour, alert_type, severity,
+       count(*) AS alert_count, count(DISTINCT src_ip) AS distinct_attackers
+FROM facts GROUP BY 1, 2, 3"""
+
+LANDING_PROGRESS_SQL = f"""WITH {_layers(_TOPIC)}
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       max(kafka_ts) AS latest_kafka_ts
+FROM landed GROUP BY 1, 2"""
