@@ -122,8 +122,7 @@ def main(argv: list[str] | None = None) -> int:
         spark, folder=args.feed, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
         max_files_per_trigger=args.max_files_per_trigger,
         max_offsets_per_trigger=args.max_offsets_per_trigger),
-        settings, dedupe_positions=not args.bootstrap_servers,
-        detect_after_dedup=args.detect_after_dedup)
+        settings, detect_after_dedup=args.detect_after_dedup)
     if args.available_now:
         job.drain()
         for name, rows in job.dropped_by_watermark().items():

@@ -14,7 +14,6 @@ class Settings:
     window: str = "1 minute"
     dedup_watermark: str = "10 minutes"
     detection_watermark: str = "2 minutes"
-    landing_watermark: str = "1 hour"
     trigger_interval: str = "10 seconds"
     freshness_limit_minutes: int = 15
     report_lookback: str = "1 hour"

@@ -25,14 +25,18 @@ def land_messages(messages: DataFrame, ingested_at: Column | None = None) -> Dat
     )
 
 
-def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), for inputs whose copies of a position are
-    identical in every column. A stream must carry a watermark for its state to be bounded."""
-    return df.dropDuplicates(POSITION)
+def not_yet_landed(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per position of ``batch`` that is not in ``landed``, in whatever order they arrive.
 
-
-def land_stream(messages: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Streaming landing: each position is landed once. Re-sent stretches of the topic repeat
-    positions; state for a position is kept until the broker-time watermark passes it."""
-    landed = land_messages(messages.withWatermark("timestamp", watermark))
-    return landed.dropDuplicatesWithinWatermark(POSITION)
+    Of the landed rows only the offset ranges that the batch covers are read: one range per topic
+    partition, which the Parquet scan skips by. Copies of a position are identical.
+    """
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low"),
+                                                     F.max("offset").alias("high")).collect()
+    covered = F.lit(False)
+    for r in ranges:  # as many as the topic has partitions
+        covered |= ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                    & F.col("offset").between(r["low"], r["high"]))
+    return (batch.dropDuplicates(POSITION)
+            .join(landed.filter(covered).select(*POSITION), POSITION, "left_anti")
+            .select(*batch.columns))

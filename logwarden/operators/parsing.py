@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.functions.times import parse_event_time
 from logwarden.schemas import PARSED_COLUMNS, POSITION, payload_subset
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION),
                  fields: tuple[str, ...] | None = None) -> DataFrame:
     """Decode ``raw_json`` and read the event time.
@@ -17,14 +21,23 @@ def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION),
     anything but an in-range JSON integer is null on its own; text that is not one JSON object
     gives all-null fields. ``event_ts`` is the ISO-8601 ``ts``, or null.
 
-    The decoded struct is expanded through ``inline(array(...))``: filters on its fields cannot
+    The text is decoded as the only element of an array: text behind the object, or a second one,
+    makes that array invalid or longer. Single quotes and NaN, which Spark's reader would take, are
+    switched off.
+
+    The decoded array is expanded through ``inline(array(...))``: filters on its fields cannot
     be pushed below that generator, so each message is parsed once however many rules look at
     the fields afterwards. ``fields`` limits the decoded fields to what a consumer reads (the
     quality-rule fields are always included).
     """
-    decoded = F.from_json(F.col("raw_json"), payload_subset(fields))
+    payload = payload_subset(fields)
+    decoded = F.from_json(F.concat(F.lit("["), F.col("raw_json"), F.lit("]")), T.ArrayType(payload),
+                          STRICT_JSON)
     parsed = landed.select(*keep, "raw_json", "kafka_ts", "ingested_at",
-                           F.inline(F.array(decoded)))
+                           F.inline(F.array(F.struct(decoded.alias("_decoded")))))
+    only = F.when(F.size("_decoded") == 1, F.col("_decoded")[0])
+    parsed = parsed.select(*keep, "raw_json", "kafka_ts", "ingested_at",
+                           *[only[f.name].alias(f.name) for f in payload.fields])
     return parsed.withColumn("event_ts", parse_event_time(F.col("ts")))
 
 

@@ -83,12 +83,17 @@ def critical_alerts(facts: DataFrame, as_of: Column, lookback: str = "1 hour") -
             .orderBy(F.col("detected_at").desc()))
 
 
+def late_rows(valid: DataFrame, horizon_seconds: int = 600) -> DataFrame:
+    """Rows whose broker time is more than ``horizon_seconds`` after the event time."""
+    delay = _seconds_between(F.col("kafka_ts"), F.col("event_ts"))
+    return valid.filter(delay > F.lit(float(horizon_seconds)))
+
+
 def late_arrivals(valid: DataFrame, horizon_seconds: int = 600) -> DataFrame:
-    """Valid rows whose broker time is more than ``horizon_seconds`` after the event time."""
+    """The late ones of valid rows, with their delay."""
     delay = _seconds_between(F.col("kafka_ts"), F.col("event_ts"))
-    return (valid.select("event_id", "source", "src_ip", "event_ts", "kafka_ts",
-                         delay.alias("delay_seconds"))
-            .filter(F.col("delay_seconds") > F.lit(float(horizon_seconds))))
+    return late_rows(valid, horizon_seconds).select(
+        "event_id", "source", "src_ip", "event_ts", "kafka_ts", delay.alias("delay_seconds"))
 
 
 def redelivered_events(valid: DataFrame) -> DataFrame:

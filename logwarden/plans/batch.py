@@ -32,6 +32,13 @@ MART_TABLES = {"fct_security_alerts": ALERT_FACTS, "agg_alerts_daily": ALERTS_DA
 CLEAN_LAYOUT = ["event_date", "source"]
 
 
+def _fixed(spark: SparkSession, as_of: dt.datetime | str | None) -> Column:
+    """As :func:`_timestamp`, but one run time for all plans that use it."""
+    if as_of is None:
+        return F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+    return _timestamp(as_of)
+
+
 def _timestamp(as_of: dt.datetime | str | None) -> Column:
     """``as_of`` as a timestamp column; the run time when not given."""
     if as_of is None:
@@ -124,7 +131,9 @@ def redelivered_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.late_arrivals(layers(spark, root).valid_events(RULE_FIELDS))
+    lay = layers(spark, root)
+    late = reports.late_rows(lay.valid_with_positions(RULE_FIELDS))  # few, so copies go afterwards
+    return reports.late_arrivals(lay.one_per_position(late))
 
 
 # -- detections -------------------------------------------------------------------------------
@@ -296,7 +305,7 @@ def critical_alerts_job(spark: SparkSession, root: str, as_of=None,
                         lookback: str = DEFAULTS.report_lookback,
                         log_lines: bool = True) -> DataFrame:
     """Critical alerts since ``as_of`` minus the look-back, newest first; logs one line each."""
-    found = reports.critical_alerts(stored_facts(spark, root), _timestamp(as_of), lookback)
+    found = reports.critical_alerts(stored_facts(spark, root), _fixed(spark, as_of), lookback)
     if log_lines:
         log_critical_alerts(found)
     return found
@@ -356,9 +365,7 @@ def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str
     partial refresh.
     """
     use_utc(spark)
-    as_of_col = _timestamp(as_of)
-    if as_of is None:
-        as_of_col = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+    as_of_col = _fixed(spark, as_of)
     steps: list[tuple[str, bool, int | None]] = []
 
     def result() -> DataFrame:

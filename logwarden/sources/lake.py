@@ -5,6 +5,8 @@ Three ways to write, matched to who owns a table:
 
 * streaming appends, through Spark's file sink; readers see only the batches listed in the
   sink's ``_spark_metadata`` log, so a half-written batch is never visible;
+* numbered batches, for a stream that looks at the table before it writes; each is written aside
+  and moved in as one folder, and a batch that is already there is not written again;
 * batch appends, for tables no stream writes;
 * replacement of one or more tables together. Each replacement is written as a new version
   folder and becomes visible when one commit marker for the whole group is created, so readers
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 _VERSION_PREFIX = "v-"
+_BATCH_PREFIX = "batch="
 
 
 class Lake:
@@ -57,8 +60,9 @@ class Lake:
         return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
     def is_streamed(self, layer: str, name: str) -> bool:
-        """True when a streaming file sink owns the table."""
-        return self._exists(f"{self.path(layer, name)}/_spark_metadata")
+        """True when a stream owns the table."""
+        return any(n == "_spark_metadata" or n.startswith(_BATCH_PREFIX)
+                   for n in self._list_names(self.path(layer, name)))
 
     # -- versions ----------------------------------------------------------------------------
     def _committed_versions(self) -> list[str]:
@@ -79,11 +83,24 @@ class Lake:
         if self.is_streamed(layer, name):
             raise ValueError(f"{layer}/{name} is written by a stream; a batch append to it would "
                              "be invisible to readers. Write to a new folder instead.")
-        writer = df.write.format(self.format).mode("append")
+        writer = laid_out(df, partition_by).write.format(self.format).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
 
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch: int) -> None:
+        """Append a stream's numbered batch, once however often it is tried."""
+        target = f"{self.path(layer, name)}/{_BATCH_PREFIX}{batch}"
+        if self._exists(target):
+            return
+        aside = f"{self.root}/_incoming/{name}-{batch}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.format).save(aside)
+        fs, source = self._fs(aside)
+        _, destination = self._fs(target)
+        fs.mkdirs(destination.getParent())
+        if not fs.rename(source, destination):
+            raise OSError(f"could not move {aside} to {target}")
+
     def stage(self, tables: Mapping[tuple[str, str], DataFrame],
               partition_by: Mapping[tuple[str, str], Sequence[str]] | None = None,
               version: str | None = None) -> str:
@@ -92,8 +109,8 @@ class Lake:
         ``version`` of an earlier call adds tables to that uncommitted version."""
         version = version or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         for (layer, name), df in tables.items():
-            writer = df.write.format(self.format).mode("errorifexists")
             parts = (partition_by or {}).get((layer, name))
+            writer = laid_out(df, parts).write.format(self.format).mode("errorifexists")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.save(self._version_path(layer, name, version))
@@ -143,13 +160,21 @@ class Lake:
 
     def read_stream(self, layer: str, name: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-        """A streamed table read as a stream of its committed batches."""
+        """A streamed table read as a stream of its committed batches, also before the first."""
+        fs, folder = self._fs(self.path(layer, name))
+        fs.mkdirs(folder)
         reader = self.spark.readStream.format(self.format).schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.load(self.path(layer, name)).select(*[f.name for f in schema.fields])
 
 
+def laid_out(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """Rows of a layout folder together, so that the number of files follows the size of the data:
+    adaptive execution joins small folders' rows in one writer and splits large ones over several."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
                   table_format: str = "parquet") -> DataFrame:
     """Read a table folder; a folder that does not exist yet reads as empty with ``schema``.

@@ -9,6 +9,7 @@ gaps, and stateful queries keep state only until their watermark passes.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.config import DEFAULTS, Settings
 from logwarden.operators import dedup, detect
-from logwarden.operators.landing import land_messages, land_stream
+from logwarden.operators.landing import land_messages, not_yet_landed
 from logwarden.operators.parsing import parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
 from logwarden.schemas import (BRUTE_FORCE_FIELDS, INJECTION_FIELDS, LAKE_TABLES,
@@ -27,7 +28,7 @@ from logwarden.session import use_rocksdb_state, use_utc
 from logwarden.sources.lake import Lake
 
 DOWNSTREAM = ("quarantine", "events", "alerts_bruteforce", "alerts_portscan", "alerts_sqli")
-STATEFUL = ("raw_events", "events", "alerts_bruteforce", "alerts_portscan")
+STATEFUL = ("events", "alerts_bruteforce", "alerts_portscan")
 # Tables whose rows appear only once the watermark passes a window: a drain must run the
 # batch without new data that moves the watermark, or the last closed windows stay unwritten.
 EMIT_ON_WATERMARK = ("alerts_bruteforce", "alerts_portscan")
@@ -84,6 +85,8 @@ def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = Fa
                trigger_interval: str = DEFAULTS.trigger_interval,
                files_per_folder: int = DEFAULTS.files_per_layout_folder) -> StreamingQuery:
     """Append ``df`` to its lake table as a named query with its own checkpoint."""
+    if name == "raw_events":
+        return _start_landing(df, lake, available_now, trigger_interval)
     layer, _ = LAKE_TABLES[name]
     df = laid_out(df, name, files_per_folder)
     writer = (df.writeStream.format(lake.format).outputMode("append").queryName(name)
@@ -102,6 +105,26 @@ def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = Fa
         spark.conf.set(_NO_DATA_BATCHES, before)
 
 
+def _start_landing(landed: DataFrame, lake: Lake, available_now: bool,
+                   trigger_interval: str) -> StreamingQuery:
+    """Land every position once. A topic can repeat a stretch long after it was first sent, and
+    files can arrive in any order, so each batch is compared with the table itself; no state is
+    kept and no message is too late."""
+    layer, schema = LAKE_TABLES["raw_events"]
+
+    def land(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()  # the broker sends it once
+        try:
+            new = not_yet_landed(batch, lake.read(layer, "raw_events", schema))
+            lake.append_batch(new, layer, "raw_events", number)
+        finally:
+            batch.unpersist()
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": trigger_interval}
+    return (landed.writeStream.queryName("raw_events").foreachBatch(land)
+            .option("checkpointLocation", lake.checkpoint("raw_events")).trigger(**trigger).start())
+
+
 @dataclass
 class SecurityLakeJob:
     """The six streaming queries over one lake.
@@ -115,16 +138,10 @@ class SecurityLakeJob:
     lake: Lake
     source: Callable[[], DataFrame]
     settings: Settings = DEFAULTS
-    dedupe_positions: bool = True
     detect_after_dedup: bool = False
     progress: dict[str, list[dict]] = field(default_factory=dict)
 
     def landing(self) -> DataFrame:
-        """Landed rows. A folder feed may repeat positions (re-exported stretches), so they are
-        de-duplicated within the landing watermark; a Kafka source under a checkpoint delivers
-        each offset once, so ``dedupe_positions=False`` skips that state."""
-        if self.dedupe_positions:
-            return land_stream(self.source(), self.settings.landing_watermark)
         return land_messages(self.source())
 
     def bronze_stream(self) -> DataFrame:
@@ -153,12 +170,15 @@ class SecurityLakeJob:
         """Run continuously; when any writer stops or fails, stop the others and re-raise."""
         queries = self.start()
         try:
-            self.spark.streams.awaitAnyTermination()
+            # Only this job's writers count; the session may have run other streams.
+            while all(q.isActive for q in queries):
+                time.sleep(1)
         finally:
             for q in queries:
                 if q.isActive:
                     q.stop()
         for q in queries:
+            self._record(q)
             if q.exception() is not None:
                 raise q.exception()
 
@@ -172,7 +192,6 @@ class SecurityLakeJob:
             self._record(q)
         rest = [n for n in DOWNSTREAM if n in tables]
         if rest:
-            self.lake.read("bronze", "raw_events", RAW_EVENTS)  # fails early if bronze is absent
             frames = downstream_frames(self.bronze_stream(), self.settings,
                                        self.detect_after_dedup)
             started = [self._start(n, frames[n], True) for n in rest]

@@ -56,6 +56,16 @@ def test_quarantine_plus_valid_equals_landed(spark):
     assert lay.valid_events().count() == counts.valid
 
 
+def test_text_that_is_not_one_json_object_is_quarantined(spark):
+    good = json.dumps(event(1))
+    # Made-up broken messages.
+    bad = [good.replace('"', "'"), good + " more", good + good, f"{good},{good}", good + "}",
+           good[:-1] + ', "bytes": NaN}', f"[{good}]", "", "[]"]
+    lay = layers(spark, [message(None, k, raw=text) for k, text in enumerate([good, *bad])])
+    assert lay.valid_events().count() == 1
+    assert [r.rejection_reason for r in lay.quarantine().collect()] == ["missing_event_id"] * len(bad)
+
+
 def test_parse_keeps_text_and_reads_integers_strictly(spark):
     payload = event(1, user="Zoë \"q\"", bytes=2**40, http_status=2**31)
     raw = json.dumps(payload, ensure_ascii=True)

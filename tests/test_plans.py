@@ -31,7 +31,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_copies_removed_after_the_slice_is_taken(spark, sf001):
     text = optimized(batch.layers(spark, sf001).sql_injection())
     # The injection filter sits below the aggregate that removes copies of a position.
-    assert text.index("Aggregate") < text.index("RLIKE(http_path")
+    assert text.index("Aggregate") < text.index("RLIKE(")
 
 
 def test_latest_alerts_is_a_bounded_top_k(spark, sf001):

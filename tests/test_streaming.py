@@ -118,6 +118,54 @@ def test_event_seen_before_a_restart_is_not_written_again(spark):
     assert sorted(r.event_id for r in job.table("events").collect()) == ["e0", "e1", "e2"]
 
 
+def test_every_position_lands_once_in_any_order(spark):
+    """One file per topic partition, the newest first, with a restart after each."""
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    job = lake_job(spark, feed, lake_root=f"{work}/lake")
+    sent = []
+    for part, hours in ((0, 48), (1, 24), (2, 0)):
+        rows = [(k, v, t, part, o, ts) for k, v, t, _, o, ts in
+                auth_failures(12, T + dt.timedelta(hours=hours), f"198.51.100.{part}", 100 * part)]
+        rows.append((*message(event(900 + part, ts="bad"), 90, broker=T)[:3], part, 90, T))
+        sent += rows
+        _write_batch(spark, feed, rows)
+        job.drain(("raw_events", "quarantine"))
+    _write_batch(spark, feed, sent[:20])  # a stretch sent again, long after
+    job.drain(("raw_events", "quarantine"))
+    landed = [(r.partition, r.offset) for r in job.table("raw_events").collect()]
+    assert sorted(landed) == sorted((r[3], r[4]) for r in sent)
+    assert job.table("quarantine").count() == 3
+
+
+def test_run_works_after_a_drain_and_stops_all_writers_when_one_fails(spark):
+    import threading
+    import time
+
+    import pytest
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    _write_batch(spark, feed, auth_failures(3, T, "198.51.100.9", 0))
+    job = lake_job(spark, feed, lake_root=f"{work}/lake")
+    job.drain()
+    failed = []
+
+    def run():
+        with pytest.raises(Exception):
+            job.run()
+        failed.append(True)
+
+    thread = threading.Thread(target=run)
+    thread.start()
+    time.sleep(8)
+    assert thread.is_alive() and len(spark.streams.active) == 6
+    with open(f"{feed}/broken.parquet", "wb") as f:
+        f.write(b"not a Parquet file")  # made up to fail the landing
+    thread.join(90)
+    assert failed and not spark.streams.active
+
+
 def test_clean_table_writes_few_files_per_folder(spark):
     import os
 
