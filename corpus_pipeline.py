@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm import compression_quality, mixing, near_copies, packing, surrogates
-from logwarden.llm.queries import SURROGATE_KEY, learnable, read
+from logwarden.llm.queries import SURROGATE_KEY, learnable, prepare, read
 from logwarden.llm.subset import rows_without
 from logwarden.session import materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the compression classifier takes for good text."""
+    prepare(spark)
     model = compression_quality.fit(docs, read(spark, root, "labels"), learnable())
     scored = compression_quality.score(docs, model, into="quality_score")
     return scored.filter(F.col("quality_score") >= compression_quality.LEAST_SCORE).select(docs.columns)
@@ -26,12 +27,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group of near copies."""
+    prepare(spark)
     extra = near_copies.components(docs).filter(~F.col("kept")).select("doc_id")
     return rows_without(docs, materialize(extra, "near-copies"), "doc_id")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
+    prepare(spark)
     replaced = surrogates.pseudonymise(docs, os.environ.get(SURROGATE_KEY, "surrogates"))
     new = {"text": F.col("replaced.text"), "n_chars": F.length("replaced.text").cast("long")}
     return replaced.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
@@ -39,11 +42,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
+    prepare(spark)
     return mixing.repeated(mixing.mix(docs)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pieces of documents in training sequences."""
+    prepare(spark)
     return packing.pack(docs)
 
 

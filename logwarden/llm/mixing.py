@@ -46,13 +46,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
             .withColumn("share", (F.sum("source_size").over(every) - given)
                         / (F.sum("weight").over(every) - weighed))
             .withColumn("target", F.least("limit", F.max("share").over(every) * F.col("weight")))
-            .withColumn("mean_pull", F.col("pulled") / F.greatest("source_size", F.lit(1)))
+            .withColumn("mean_pull", F.greatest("pulled", F.lit(1)) / F.greatest("source_size", F.lit(1)))
             .select("source", "source_size", "target", "mean_pull"))
 
 
 def _place(key: Column, size: Column, part: Column, mean_pull: Column, seed: int) -> Column:
     """Random odds by inclusion odds, scaled alike for all documents of a source."""
-    random = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    random = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(seed)), 12) + 0.5) / float(1 << 52)
     mean = F.least(part, F.lit(0.999))
     own = F.least(mean * _pull(size) / mean_pull, F.lit(0.999))
     return random / (1 - random) * (1 - own) / own * mean / (1 - mean)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from logwarden.llm.tokens import BYTE_BPE, TokenMemory, byte_bpe, remembered, tokenizer_path
 from logwarden.llm.words import slices, words_of
 
-#: Bytes of text whose documents are packed together, a few thousand sequences.
-GROUP_BYTES = 4 << 20
+#: Bytes of text whose documents are packed together, some hundred sequences.
+GROUP_BYTES = 2 << 20
 #: Cost of one token, and of one pair of tokens of a document that attend to each other, for a
 #: model whose attention costs as much as its other layers at 4,096 tokens.
 TOKEN_COST, PAIR_COST = 1.0, 1.0 / 4096
@@ -30,7 +30,7 @@ def balanced(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
     Whole sequences are cut from long documents first. What is left of each document goes, longest
     first, to the sequence of the lowest cost that has room for it, and is cut only where none has.
-    There are as many sequences as the tokens need, so at most the last one's room stays empty.
+    There are as many sequences as the tokens need, so less than one sequence's room stays empty.
     """
     pieces = []
     full = lengths // capacity

@@ -18,12 +18,22 @@ URL_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 SURROGATE_KEY = "SURROGATE_KEY"
 
 
-def read(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table, with this package made known to the Python workers of a session started without it."""
+#: Rows and bytes sent to a Python worker at once; texts can be long.
+BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let Python workers find this package, whatever started them, and take small batches."""
     here = str(Path(__file__).resolve().parents[2])
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if here not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [here, *paths]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 

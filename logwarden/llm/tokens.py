@@ -19,7 +19,7 @@ from logwarden.llm.words import Words
 TOKENIZER_DIR = "TOKENIZER_DIR"
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct pieces remembered by one Python worker; beyond it the memory starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 400_000
 #: The split pattern that belongs to the byte-level vocabulary.
 BYTE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
