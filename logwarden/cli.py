@@ -1,10 +1,10 @@
 """Command line: run a batch job, the streaming lake or the gated mart refresh.
 
-    spark-submit logwarden/cli.py batch detect_brute_force --root /data/export --out /data/out/bf
-    spark-submit logwarden/cli.py stream --feed /data/topic-export --lake /data/lake
-    spark-submit logwarden/cli.py stream --bootstrap-servers kafka:9092 --topic security-logs \\
+    python -m logwarden batch detect_brute_force --root /data/export --out /data/out/bf
+    python -m logwarden stream --feed /data/topic-export --lake /data/lake
+    python -m logwarden stream --bootstrap-servers kafka:9092 --topic security-logs \\
         --lake /data/lake
-    spark-submit logwarden/cli.py refresh --root /data/export --lake /data/lake
+    python -m logwarden refresh --root /data/export --lake /data/lake
 """
 
 from __future__ import annotations
