@@ -35,8 +35,7 @@ def test_targets_and_copies(spark):
     assert all(abs(target[s] - expected[s]) < 1e-3 for s in names)
     assert all(abs(taken[s] - target[s]) <= 60 for s in names)
     again = [r.asDict(recursive=True) for r in mixing.mix(docs.repartition(5)).select("doc_id", "source", "mix").collect()]
-    order = lambda r: r["doc_id"]
-    assert sorted(found, key=order) == sorted(again, key=order)
+    assert {r["doc_id"]: r for r in found} == {r["doc_id"]: r for r in again}
     assert mixing.repeated(mixing.mix(docs)).count() == sum(r["mix"]["copies"] for r in found)
     assert mixing.mix(docs.limit(0)).count() == 0
 
