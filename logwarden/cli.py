@@ -51,6 +51,10 @@ BATCH_JOBS = {
     "ingest_reconciliation": batch.ingest_reconciliation_job,
     "publish_event_messages": batch.publish_event_messages_job,
     "replay_raw": batch.replay_raw_job,
+    "compromised_logins": batch.compromised_logins_job,
+    "alert_incidents": batch.alert_incidents_job,
+    "attack_targets": batch.attack_targets_job,
+    "threshold_tuning": batch.threshold_tuning_job,
 }
 
 

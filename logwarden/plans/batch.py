@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.config import DEFAULTS
-from logwarden.operators import alerts, checks, detect, publish, reports
+from logwarden.operators import alerts, checks, detect, investigate, publish, reports
 from logwarden.plans.layers import MessageLayers
 from logwarden.schemas import (ALERT_FACTS, ALERTS_BRUTEFORCE, ALERTS_DAILY, ALERTS_PORTSCAN,
                                ALERTS_SQLI, BRUTE_FORCE_FIELDS, CLEAN_EVENTS,
@@ -327,6 +327,32 @@ def freshness_job(spark: SparkSession, root: str, as_of=None,
                             limit_minutes)
 
 
+# -- investigation ----------------------------------------------------------------------------
+def compromised_logins_job(spark: SparkSession, root: str,
+                           threshold: int = DEFAULTS.brute_force_threshold) -> DataFrame:
+    lay = layers(spark, root)
+    failures = lay.one_per_position(lay.valid_with_positions(BRUTE_FORCE_FIELDS).filter(
+        (F.col("source") == "auth") & (F.col("outcome") == "failure")))
+    clean = lay.clean_events((*BRUTE_FORCE_FIELDS, "host"))
+    return investigate.compromised_logins(clean, failures, threshold)
+
+
+def alert_incidents_job(spark: SparkSession, root: str) -> DataFrame:
+    return investigate.alert_incidents(stored_facts(spark, root))
+
+
+def attack_targets_job(spark: SparkSession, root: str) -> DataFrame:
+    return investigate.attack_targets(*stored_alerts(spark, root))
+
+
+def threshold_tuning_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both detections' groups come from one parse of the messages."""
+    lay = layers(spark, root)
+    rows = lay.valid_with_positions((*RULE_FIELDS, "outcome", "dst_port")).filter(
+        ((F.col("source") == "auth") & (F.col("outcome") == "failure")) | (F.col("source") == "firewall"))
+    return investigate.threshold_tuning(lay.one_per_position(rows))
+
+
 # -- replay -----------------------------------------------------------------------------------
 def replay_raw_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild the clean, quarantine and alert tables from the landed archive, in batch, into a

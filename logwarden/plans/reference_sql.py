@@ -347,3 +347,46 @@ SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
        max("offset") AS last_offset, max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
        max(kafka_ts) AS latest_kafka_ts
 FROM landed GROUP BY 1, 2"""
+
+COMPROMISED_LOGINS_SQL = f"""WITH {_layers(_TOPIC)},
+failures AS (SELECT *, date_trunc('minute', event_ts) AS window_start FROM valid
+             WHERE source = 'auth' AND outcome = 'failure'),
+raised AS (SELECT src_ip, window_start, count(*) AS failed_attempts FROM failures
+           GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT c.event_id, c.event_ts, c.host, c.src_ip, c."user", r.window_start, r.failed_attempts
+FROM clean c JOIN raised r ON c.src_ip = r.src_ip
+WHERE c.source = 'auth' AND c.outcome = 'success' AND c.event_ts < r.window_start + INTERVAL 1 HOUR
+  AND c.event_ts > (SELECT min(f.event_ts) FROM failures f WHERE f.src_ip = r.src_ip
+                    AND f.window_start = r.window_start AND f."user" = c."user")
+QUALIFY row_number() OVER (PARTITION BY c.event_id ORDER BY r.window_start DESC) = 1"""
+
+ALERT_INCIDENTS_SQL = f"""WITH {_STORED},
+spaced AS (SELECT *, coalesce(detected_at > lag(detected_at) OVER (PARTITION BY src_ip ORDER BY detected_at)
+                              + INTERVAL 1 HOUR, true) AS opens FROM facts),
+numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY src_ip ORDER BY detected_at) AS incident
+             FROM spaced)
+SELECT src_ip, min(detected_at) AS started_at, max(detected_at) AS ended_at, count(*) AS total_alerts,
+       coalesce(list_sort(list(DISTINCT alert_type) FILTER (WHERE alert_type IS NOT NULL)), []) AS alert_types,
+       max(severity_rank) AS severity_rank
+FROM numbered GROUP BY src_ip, incident"""
+
+ATTACK_TARGETS_SQL = f"""WITH {_STORED},
+named AS (
+  SELECT 'user' AS target_type, unnest(list_distinct(targeted_users)) AS target, src_ip,
+         window_start AS seen FROM bf_utc
+  UNION ALL SELECT 'address', unnest(list_distinct(target_hosts)), src_ip, window_start FROM ps_utc
+  UNION ALL SELECT 'host', host, src_ip, event_ts FROM sqli_utc)
+SELECT target_type, target, count(*) AS total_alerts, count(DISTINCT src_ip) AS distinct_attackers,
+       min(seen) AS first_seen, max(seen) AS last_seen
+FROM named WHERE target IS NOT NULL GROUP BY 1, 2"""
+
+THRESHOLD_TUNING_SQL = f"""WITH {_layers(_TOPIC)},
+counted AS (
+  SELECT 'brute_force' AS alert_type, src_ip, count(*) AS n FROM valid
+  WHERE source = 'auth' AND outcome = 'failure' GROUP BY src_ip, date_trunc('minute', event_ts)
+  UNION ALL
+  SELECT 'port_scan', src_ip, count(DISTINCT dst_port) FROM valid
+  WHERE source = 'firewall' GROUP BY src_ip, date_trunc('minute', event_ts)),
+steps AS (SELECT DISTINCT alert_type, n AS threshold FROM counted WHERE n > 0)
+SELECT s.alert_type, s.threshold, count(*) AS alerts, count(DISTINCT c.src_ip) AS attackers
+FROM steps s JOIN counted c ON c.alert_type = s.alert_type AND c.n >= s.threshold GROUP BY 1, 2"""
