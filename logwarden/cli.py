@@ -4,7 +4,9 @@
     python -m logwarden stream --feed /data/topic-export --lake /data/lake
     python -m logwarden stream --bootstrap-servers kafka:9092 --topic security-logs \\
         --lake /data/lake
-    python -m logwarden refresh --root /data/export --lake /data/lake
+    python -m logwarden refresh --lake /data/lake
+    python -m logwarden publish --lake /data/lake --out /data/messages
+    python -m logwarden repair --lake /data/lake
 """
 
 from __future__ import annotations
@@ -13,9 +15,17 @@ import argparse
 import logging
 import sys
 
+from pyspark.sql import SparkSession
+
 from logwarden.config import DEFAULTS, Settings
-from logwarden.plans import batch
-from logwarden.session import build_session
+from logwarden.operators.checks import StaleDataError, assert_fresh
+from logwarden.plans import batch, streamed_lake
+from logwarden.session import build_session, use_utc
+from logwarden.sources.lake import Lake
+from logwarden.sources.topic import read_topic_stream
+from logwarden.streaming.lake_job import SecurityLakeJob
+
+log = logging.getLogger("logwarden")
 
 BATCH_JOBS = {
     "parse_events": batch.parse_events_job,
@@ -67,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--out", help="where to write the result (Parquet); shown when omitted")
     s = sub.add_parser("stream", help="run the six-table streaming lake")
     s.add_argument("--lake", required=True)
+    s.add_argument("--checkpoints", help="where streams keep their progress; inside the lake if omitted")
     s.add_argument("--feed", help="folder of envelope Parquet files standing in for the topic")
     s.add_argument("--bootstrap-servers")
     s.add_argument("--topic", default="security-logs")
@@ -79,50 +90,89 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--detect-after-dedup", action="store_true",
                    help="run the detections on de-duplicated events")
     f = sub.add_parser("check-freshness", help="exit with status 1 when the clean table is stale")
-    f.add_argument("--root", required=True)
-    f.add_argument("--as-of", help="UTC time of the check; the current time when omitted")
     r = sub.add_parser("refresh", help="gated mart refresh")
-    r.add_argument("--root", required=True)
-    r.add_argument("--lake", required=True)
-    r.add_argument("--as-of", help="UTC time of the run; the current time when omitted")
+    for command in (f, r):
+        command.add_argument("--root", help="exported tables to read instead of the lake's own")
+        command.add_argument("--as-of", help="UTC time of the run; the current time when omitted")
+    f.add_argument("--lake", help="the lake that the stream writes")
+    r.add_argument("--lake", required=True, help="where the marts go, and the alerts come from without --root")
+    o = sub.add_parser("overview", help="headline counts of a streamed lake")
+    o.add_argument("--lake", required=True)
+    e = sub.add_parser("repair", help="rebuild a lake's clean events and windowed alerts from its raw table")
+    e.add_argument("--lake", required=True)
+    m = sub.add_parser("publish", help="publish a lake's clean events as they come")
+    m.add_argument("--lake", required=True)
+    m.add_argument("--checkpoints", help="as given to stream")
+    m.add_argument("--out", help="folder for the messages, instead of a topic")
+    m.add_argument("--bootstrap-servers")
+    m.add_argument("--topic", default="security-events")
+    m.add_argument("--trigger", default=DEFAULTS.trigger_interval)
+    m.add_argument("--available-now", action="store_true", help="publish what is there and stop")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
-    spark = build_session(app=f"logwarden-{args.command}")
-    if args.command == "batch":
-        df = BATCH_JOBS[args.job](spark, args.root)
-        if args.out:
-            df.write.mode("overwrite").parquet(args.out)
-        else:
-            df.show(50, truncate=False)
-        return 0
-    if args.command == "check-freshness":
-        from logwarden.operators.checks import StaleDataError, assert_fresh
-
-        try:
-            lag = assert_fresh(batch.freshness_job(spark, args.root, as_of=args.as_of))
-        except StaleDataError as exc:
-            logging.getLogger("logwarden").error("%s", exc)
-            return 1
-        logging.getLogger("logwarden").info("fresh: lag %s minutes", lag)
-        return 0
-    if args.command == "refresh":
-        steps = batch.refresh_marts_job(spark, args.root, as_of=args.as_of, lake_root=args.lake)
-        steps.show(truncate=False)
-        return 0 if all(r["passed"] for r in steps.collect()) else 1
-    from logwarden.sources.lake import Lake
-    from logwarden.sources.topic import read_topic_stream
-    from logwarden.streaming.lake_job import SecurityLakeJob
+    if args.command == "check-freshness" and not (args.root or args.lake):
+        parser.error("name --lake or --root")
+    spark = use_utc(build_session(app=f"logwarden-{args.command}"))
+    return COMMANDS[args.command](spark, args)
+
+
+def _batch(spark: SparkSession, args: argparse.Namespace) -> int:
+    df = BATCH_JOBS[args.job](spark, args.root)
+    if args.out:
+        df.write.mode("overwrite").parquet(args.out)
+    else:
+        df.show(50, truncate=False)
+    return 0
+
+
+def _check_freshness(spark: SparkSession, args: argparse.Namespace) -> int:
+    found = (batch.freshness_job(spark, args.root, as_of=args.as_of) if args.root
+             else streamed_lake.freshness(Lake(spark, args.lake), args.as_of))
+    try:
+        log.info("fresh: lag %s minutes", assert_fresh(found))
+    except StaleDataError as exc:
+        log.error("%s", exc)
+        return 1
+    return 0
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    steps = (batch.refresh_marts_job(spark, args.root, as_of=args.as_of, lake_root=args.lake) if args.root
+             else streamed_lake.refresh_marts(Lake(spark, args.lake), args.as_of))
+    steps.show(truncate=False)
+    return 0 if all(r["passed"] for r in steps.collect()) else 1
+
 
+def _overview(spark: SparkSession, args: argparse.Namespace) -> int:
+    streamed_lake.overview_counts(Lake(spark, args.lake)).show()
+    return 0
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    streamed_lake.repair(Lake(spark, args.lake)).orderBy("table_name", "day").show(1000, truncate=False)
+    return 0
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    job = SecurityLakeJob(spark, Lake(spark, args.lake, checkpoints=args.checkpoints), source=None)
+    job.publish(folder=args.out, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
+                trigger_interval=None if args.available_now else args.trigger).awaitTermination()
+    return 0
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     settings = Settings(trigger_interval=args.trigger,
                         brute_force_threshold=args.brute_force_threshold,
                         port_scan_threshold=args.port_scan_threshold,
                         max_files_per_trigger=args.max_files_per_trigger,
                         max_offsets_per_trigger=args.max_offsets_per_trigger)
-    job = SecurityLakeJob(spark, Lake(spark, args.lake), lambda: read_topic_stream(
+    lake = Lake(spark, args.lake, checkpoints=args.checkpoints)
+    job = SecurityLakeJob(spark, lake, lambda: read_topic_stream(
         spark, folder=args.feed, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
         max_files_per_trigger=args.max_files_per_trigger,
         max_offsets_per_trigger=args.max_offsets_per_trigger),
@@ -130,11 +180,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.available_now:
         job.drain()
         for name, rows in job.dropped_by_watermark().items():
-            logging.getLogger("logwarden").info("%s: %d rows dropped as late", name, rows)
+            log.info("%s: %d rows dropped as late", name, rows)
     else:
         job.run()
     return 0
 
 
+COMMANDS = {"batch": _batch, "stream": _stream, "check-freshness": _check_freshness, "refresh": _refresh,
+            "overview": _overview, "repair": _repair, "publish": _publish}
+
+
 if __name__ == "__main__":
     sys.exit(main())

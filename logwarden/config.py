@@ -19,10 +19,10 @@ class Settings:
     report_lookback: str = "1 hour"
     latest_alerts_k: int = 50
     table_format: str = "parquet"
-    # Streaming rate limits (None: take everything available) and output layout.
+    # Streaming rate limits (None: take everything available) and size of the clean table's files.
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
-    files_per_layout_folder: int = 4
+    rows_per_file: int = 1_000_000
 
 
 DEFAULTS = Settings()

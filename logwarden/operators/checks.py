@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,50 +18,50 @@ class StaleDataError(RuntimeError):
     """The clean table is older than the freshness limit, or empty."""
 
 
-def _row(df: DataFrame, model: str, column: str, test: str, failures: Column) -> DataFrame:
-    return df.agg(failures.cast("long").alias("failures")).select(
+def _listed(df: DataFrame, model: str, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One row per (column, test) of a model, all from one aggregate over it."""
+    names = {key: f"f{k}" for k, key in enumerate(failures)}
+    counted = df.agg(*[failures[key].alias(name) for key, name in names.items()])
+    return counted.select(F.inline(F.array(*[F.struct(
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
+        F.coalesce(F.col(name), F.lit(0)).cast("long").alias("failures"))
+        for (column, test), name in names.items()])))
 
 
-def not_null(df: DataFrame, model: str, column: str) -> DataFrame:
-    """Failures: rows where ``column`` is null."""
-    return _row(df, model, column, "not_null", F.count_if(F.col(column).isNull()))
+def _nulls(column: str) -> Column:
+    """Rows where ``column`` is null."""
+    return F.count_if(F.col(column).isNull())
 
 
-def unique(df: DataFrame, model: str, column: str) -> DataFrame:
-    """Failures: distinct non-null values that occur more than once."""
-    repeated = (df.filter(F.col(column).isNotNull()).groupBy(column)
-                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
-    return _row(repeated, model, column, "unique", F.count(F.lit(1)))
+def _outside(column: str, values: Sequence[str]) -> Column:
+    """Distinct non-null values of ``column`` that are not in ``values``; nulls pass."""
+    return F.count_distinct(F.when(~F.col(column).isin(*values), F.col(column)))
 
 
-def accepted_values(df: DataFrame, model: str, column: str, values: Sequence[str]) -> DataFrame:
-    """Failures: distinct non-null values outside ``values``; nulls pass."""
-    outside = F.when(~F.col(column).isin(*values), F.col(column))
-    return _row(df, model, column, "accepted_values", F.count_distinct(outside))
+def _unique(df: DataFrame, model: str, column: str) -> DataFrame:
+    """Distinct non-null values that occur more than once."""
+    repeated = (df.filter(F.col(column).isNotNull()).groupBy(column)
+                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+    return _listed(repeated, model, {(column, "unique"): F.count(F.lit(1))})
 
 
 def quality_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     """The fourteen assertions, one row each, on ``stg_alerts_bruteforce``,
     ``stg_alerts_portscan``, ``stg_alerts_sqli``, ``fct_security_alerts`` and
     ``dim_threat_actors``. An empty model passes."""
-    rows = []
-    for stg in ("stg_alerts_bruteforce", "stg_alerts_portscan", "stg_alerts_sqli"):
-        df = models[stg]
-        rows += [not_null(df, stg, "detected_at"), not_null(df, stg, "src_ip"),
-                 accepted_values(df, stg, "severity", ACCEPTED_SEVERITIES)]
-    facts = models["fct_security_alerts"]
-    rows += [not_null(facts, "fct_security_alerts", "alert_id"),
-             unique(facts, "fct_security_alerts", "alert_id"),
-             accepted_values(facts, "fct_security_alerts", "alert_type", ACCEPTED_ALERT_TYPES)]
-    actors = models["dim_threat_actors"]
-    rows += [not_null(actors, "dim_threat_actors", "src_ip"),
-             unique(actors, "dim_threat_actors", "src_ip")]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("passed", F.col("failures") == 0).select(*CHECK_COLUMNS)
+    staged = {("detected_at", "not_null"): _nulls("detected_at"), ("src_ip", "not_null"): _nulls("src_ip"),
+              ("severity", "accepted_values"): _outside("severity", ACCEPTED_SEVERITIES)}
+    parts = [_listed(models[m], m, staged)
+             for m in ("stg_alerts_bruteforce", "stg_alerts_portscan", "stg_alerts_sqli")]
+    facts, actors = "fct_security_alerts", "dim_threat_actors"
+    parts += [_listed(models[facts], facts, {
+                  ("alert_id", "not_null"): _nulls("alert_id"),
+                  ("alert_type", "accepted_values"): _outside("alert_type", ACCEPTED_ALERT_TYPES)}),
+              _unique(models[facts], facts, "alert_id"),
+              _listed(models[actors], actors, {("src_ip", "not_null"): _nulls("src_ip")}),
+              _unique(models[actors], actors, "src_ip")]
+    return (reduce(DataFrame.unionByName, parts)
+            .withColumn("passed", F.col("failures") == 0).select(*CHECK_COLUMNS))
 
 
 def freshness(clean: DataFrame, as_of: Column, limit_minutes: int = 15) -> DataFrame:

@@ -35,12 +35,11 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def overview_counts(clean: DataFrame, quarantine: DataFrame, feed: DataFrame) -> DataFrame:
     """Clean events, their distinct non-null source IPs, quarantined records, alerts raised."""
-    return one_row({
-        "events": row_count(clean),
-        "unique_source_ips": clean.agg(F.count_distinct("src_ip").alias("n")),
-        "quarantined": row_count(quarantine),
-        "alerts": row_count(feed),
-    })
+    events = clean.agg(F.count(F.lit(1)).alias("events"),
+                       F.count_distinct("src_ip").alias("unique_source_ips"))
+    every = (events.unionByName(quarantine.agg(F.count(F.lit(1)).alias("quarantined")), True)
+             .unionByName(feed.agg(F.count(F.lit(1)).alias("alerts")), True))
+    return every.agg(*[F.sum(c).alias(c) for c in every.columns])
 
 
 def count_by(df: DataFrame, column: str, name: str = "alerts") -> DataFrame:
@@ -111,15 +110,6 @@ def quarantine_by_reason(quarantine: DataFrame) -> DataFrame:
             .orderBy(F.col("records").desc(), "rejection_reason"))
 
 
-def ingest_reconciliation(messages: DataFrame, landed: DataFrame, quarantined: DataFrame,
-                          valid: DataFrame, clean: DataFrame) -> DataFrame:
-    """Message counts of each layer in one row, with ``redelivered`` = valid - clean."""
-    counts = one_row({"input_rows": row_count(messages), "landed": row_count(landed),
-                      "quarantined": row_count(quarantined), "valid": row_count(valid),
-                      "clean": row_count(clean)})
-    return counts.withColumn("redelivered", F.col("valid") - F.col("clean"))
-
-
 def alerts_hourly(facts: DataFrame) -> DataFrame:
     """Alerts and exact distinct attackers per UTC hour, alert type and severity: the incident
     view between the live feed and the daily summary."""

@@ -8,48 +8,24 @@ tables. Jobs that must keep a lake table write it to a fresh lake folder under t
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.config import DEFAULTS
 from logwarden.operators import alerts, checks, detect, investigate, publish, reports
+from logwarden.plans import marts
 from logwarden.plans.layers import MessageLayers
-from logwarden.schemas import (ALERT_FACTS, ALERTS_BRUTEFORCE, ALERTS_DAILY, ALERTS_PORTSCAN,
-                               ALERTS_SQLI, BRUTE_FORCE_FIELDS, CLEAN_EVENTS,
-                               INJECTION_FIELDS, PORT_SCAN_FIELDS, QUARANTINE, RAW_EVENTS,
-                               RULE_FIELDS, THREAT_ACTORS)
+from logwarden.plans.marts import MART_TABLES
+from logwarden.plans.streamed_lake import CLEAN_LAYOUT, rebuild
+from logwarden.schemas import (ALERTS_BRUTEFORCE, ALERTS_PORTSCAN, ALERTS_SQLI, BRUTE_FORCE_FIELDS,
+                               CLEAN_EVENTS, INJECTION_FIELDS, PORT_SCAN_FIELDS, QUARANTINE, RAW_EVENTS,
+                               RULE_FIELDS)
 from logwarden.session import materialize, new_run_dir, use_utc
 from logwarden.sources.lake import Lake, read_or_empty
 from logwarden.sources.tables import read_messages, table_path
 
-log = logging.getLogger("logwarden")
-
-MART_TABLES = {"fct_security_alerts": ALERT_FACTS, "agg_alerts_daily": ALERTS_DAILY,
-               "dim_threat_actors": THREAT_ACTORS}
-CLEAN_LAYOUT = ["event_date", "source"]
-
-
-def _fixed(spark: SparkSession, as_of: dt.datetime | str | None) -> Column:
-    """As :func:`_timestamp`, but one run time for all plans that use it."""
-    if as_of is None:
-        return F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
-    return _timestamp(as_of)
-
-
-def _timestamp(as_of: dt.datetime | str | None) -> Column:
-    """``as_of`` as a timestamp column; the run time when not given."""
-    if as_of is None:
-        return F.current_timestamp()
-    if isinstance(as_of, str):
-        return F.lit(as_of).cast("timestamp")
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    return F.lit(as_of)
-
-
 def layers(spark: SparkSession, root: str, missing_ok: bool = False) -> MessageLayers:
     use_utc(spark)
     return MessageLayers.from_messages(read_messages(spark, root, missing_ok))
@@ -64,9 +40,7 @@ def stored_alerts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 
 
 def stored_facts(spark: SparkSession, root: str) -> DataFrame:
-    bf, ps, sqli = stored_alerts(spark, root)
-    return alerts.alert_facts(alerts.stage_brute_force(bf), alerts.stage_port_scan(ps),
-                              alerts.stage_sql_injection(sqli))
+    return marts.alert_facts(stored_alerts(spark, root))
 
 
 def stored_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -236,21 +210,12 @@ def messages_to_threat_actors_job(spark: SparkSession, root: str) -> DataFrame:
     return alerts.threat_actors(lay.alert_facts(materialize(lay.detection_rows(), "detection_rows")))
 
 
-def _models(facts: DataFrame, bf: DataFrame, ps: DataFrame, sqli: DataFrame,
-            actors: DataFrame) -> dict[str, DataFrame]:
-    return {"stg_alerts_bruteforce": alerts.stage_brute_force(bf),
-            "stg_alerts_portscan": alerts.stage_port_scan(ps),
-            "stg_alerts_sqli": alerts.stage_sql_injection(sqli),
-            "fct_security_alerts": facts, "dim_threat_actors": actors}
-
-
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Register the staging models and the marts as temporary views, so they can be queried
     with SQL by name (``stg_alerts_bruteforce``, ``fct_security_alerts``, ...). Views are lazy:
     each query over them plans from the stored alert tables."""
-    bf, ps, sqli = stored_alerts(spark, root)
     facts = stored_facts(spark, root)
-    views = {**_models(facts, bf, ps, sqli, alerts.threat_actors(facts)),
+    views = {**marts.models(stored_alerts(spark, root), facts, alerts.threat_actors(facts)),
              "agg_alerts_daily": alerts.alerts_daily(facts)}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -258,9 +223,10 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 
 
 def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    bf, ps, sqli = stored_alerts(spark, root)
-    facts = stored_facts(spark, root)
-    return checks.quality_checks(_models(facts, bf, ps, sqli, alerts.threat_actors(facts)))
+    """Facts and attackers are built once and kept as tables that all their checks read."""
+    facts = materialize(stored_facts(spark, root), "facts")
+    actors = materialize(alerts.threat_actors(facts), "actors")
+    return checks.quality_checks(marts.models(stored_alerts(spark, root), facts, actors))
 
 
 # -- reports ----------------------------------------------------------------------------------
@@ -305,25 +271,15 @@ def critical_alerts_job(spark: SparkSession, root: str, as_of=None,
                         lookback: str = DEFAULTS.report_lookback,
                         log_lines: bool = True) -> DataFrame:
     """Critical alerts since ``as_of`` minus the look-back, newest first; logs one line each."""
-    found = reports.critical_alerts(stored_facts(spark, root), _fixed(spark, as_of), lookback)
+    found = reports.critical_alerts(stored_facts(spark, root), marts.fixed_time(spark, as_of), lookback)
     if log_lines:
-        log_critical_alerts(found)
+        marts.log_critical_alerts(found)
     return found
 
 
-def log_critical_alerts(found: DataFrame) -> int:
-    """One log line per critical alert, streamed to the driver a partition at a time."""
-    n = 0
-    for row in found.toLocalIterator():
-        log.warning("CRITICAL %s from %s: %s at %s", row["alert_type"], row["src_ip"],
-                    row["evidence"], row["detected_at"])
-        n += 1
-    return n
-
-
 def freshness_job(spark: SparkSession, root: str, as_of=None,
                   limit_minutes: int = DEFAULTS.freshness_limit_minutes) -> DataFrame:
-    return checks.freshness(layers(spark, root).clean_events(RULE_FIELDS), _timestamp(as_of),
+    return checks.freshness(layers(spark, root).clean_events(RULE_FIELDS), marts.fixed_time(spark, as_of),
                             limit_minutes)
 
 
@@ -360,71 +316,18 @@ def replay_raw_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     earliest landing standing for them."""
     use_utc(spark)
     archive = read_or_empty(spark, table_path(root, "landed_messages"), RAW_EVENTS)
-    lay = MessageLayers.from_archive(archive)
-    lay.landed = materialize(lay.landed, "replay_landed")
-    lake = Lake(spark, out or new_run_dir(spark, "replay_raw"))
-    built = {("silver", "events"): lay.clean_events(),
-             ("silver", "quarantine"): lay.quarantine(),
-             ("gold", "alerts_bruteforce"): lay.brute_force(),
-             ("gold", "alerts_portscan"): lay.port_scan(),
-             ("gold", "alerts_sqli"): lay.sql_injection()}
-    lake.replace(built, partition_by={("silver", "events"): CLEAN_LAYOUT})
-    schemas = {"events": CLEAN_EVENTS, "quarantine": QUARANTINE,
-               "alerts_bruteforce": ALERTS_BRUTEFORCE, "alerts_portscan": ALERTS_PORTSCAN,
-               "alerts_sqli": ALERTS_SQLI}
-    names = {"events": "clean_events"}
-    counts = {names.get(name, name): reports.row_count(lake.read(layer, name, schemas[name]))
-              for (layer, name) in built}
-    wide = reports.one_row(counts)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("table_name"), F.col(n).alias("row_count")) for n in counts])))
+    built = rebuild(MessageLayers.from_archive(archive), Lake(spark, out or new_run_dir(spark, "replay_raw")),
+                    ("events", "quarantine", "alerts_bruteforce", "alerts_portscan", "alerts_sqli"))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit({"events": "clean_events"}.get(name, name)).alias("table_name"), "row_count")
+        for name, df in built.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # -- gated mart refresh -----------------------------------------------------------------------
 def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str | None = None,
                       limit_minutes: int = DEFAULTS.freshness_limit_minutes) -> DataFrame:
-    """Freshness, build, checks, write, report; each step runs only if all before it passed.
-
-    The three marts are written once, as a staged version of the mart lake that readers do not
-    see; the checks run on that version, and one commit marker publishes the three together only
-    when all fourteen pass. Stored marts never change on a failed run and readers never see a
-    partial refresh.
-    """
-    use_utc(spark)
-    as_of_col = _fixed(spark, as_of)
-    steps: list[tuple[str, bool, int | None]] = []
-
-    def result() -> DataFrame:
-        return spark.createDataFrame(steps, "step string, passed boolean, detail long")
-
-    fresh = checks.freshness(layers(spark, root).clean_events(RULE_FIELDS), as_of_col,
-                             limit_minutes).first()
-    steps.append(("freshness", not fresh["stale"], fresh["lag_minutes"]))
-    if fresh["stale"]:
-        return result()
-
+    """The gated refresh over exported tables; ``streamed_lake.refresh_marts`` reads a lake's own."""
     lake = Lake(spark, lake_root or new_run_dir(spark, "marts"))
-    version = lake.stage({("marts", "fct_security_alerts"): stored_facts(spark, root)})
-    facts = lake.read_staged("marts", "fct_security_alerts", version, ALERT_FACTS)
-    lake.stage({("marts", "agg_alerts_daily"): alerts.alerts_daily(facts),
-                ("marts", "dim_threat_actors"): alerts.threat_actors(facts)}, version=version)
-    staged = {n: lake.read_staged("marts", n, version, MART_TABLES[n]) for n in MART_TABLES}
-    steps.append(("build", True, 0))
-
-    bf, ps, sqli = stored_alerts(spark, root)
-    checked = checks.quality_checks(_models(staged["fct_security_alerts"], bf, ps, sqli,
-                                            staged["dim_threat_actors"]))
-    failing = checked.filter(~F.col("passed")).count()
-    steps.append(("checks", failing == 0, failing))
-    if failing:
-        return result()
-
-    lake.commit(version)
-    written = sum(lake.read("marts", n, MART_TABLES[n]).count() for n in MART_TABLES)
-    steps.append(("write", True, written))
-
-    found = reports.critical_alerts(lake.read("marts", "fct_security_alerts", ALERT_FACTS),
-                                    as_of_col, DEFAULTS.report_lookback)
-    steps.append(("report", True, log_critical_alerts(found)))
-    return result()
-
+    return marts.refresh(lake, layers(spark, root).clean_events(RULE_FIELDS), stored_alerts(spark, root),
+                         as_of, limit_minutes)

@@ -24,6 +24,7 @@ from logwarden.operators.parsing import parse_events, parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
 from logwarden.schemas import (BRUTE_FORCE_FIELDS, INJECTION_FIELDS, PORT_SCAN_FIELDS, POSITION,
                                QUARANTINE_COLUMNS, RAW_EVENTS, RULE_FIELDS, VALID_COLUMNS)
+from logwarden.session import materialize
 
 RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
 
@@ -39,6 +40,16 @@ class MessageLayers:
     def __init__(self, landed: DataFrame, positions_unique: bool = False):
         self.landed = landed.select(*RAW_COLUMNS)
         self.positions_unique = positions_unique
+        self._classified: DataFrame | None = None
+
+    def parsed_once(self) -> MessageLayers:
+        """These layers over parsed rows written as a table, for jobs that build several layers.
+        Only rejected rows keep their text."""
+        rows = self.classified_fields()
+        text = F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json"))
+        kept = MessageLayers(self.landed, self.positions_unique)
+        kept._classified = materialize(rows.withColumn("raw_json", text), "classified")
+        return kept
 
     @classmethod
     def from_messages(cls, messages: DataFrame, ingested_at: Column | None = None):
@@ -68,6 +79,8 @@ class MessageLayers:
     def classified_fields(self, fields: tuple[str, ...] | None = None) -> DataFrame:
         """Parsed rows with their rejection reason and position, copies included, decoding
         ``fields`` besides the rule fields (all fields when None)."""
+        if self._classified is not None:
+            return self._classified
         return classify(parse_landed(self.landed, fields=fields))
 
     def quarantine(self) -> DataFrame:
@@ -91,16 +104,16 @@ class MessageLayers:
 
     def counts(self) -> DataFrame:
         """Rows received, positions landed, quarantined, valid and clean, in one pass over one
-        parse: each is a distinct count, which Spark plans as one expanded aggregation."""
-        c = self.classified_fields(RULE_FIELDS)
-        position = F.struct(*[F.col(p) for p in POSITION])
+        parse, reduced to one row per position first (its copies are identical)."""
         ok = F.col("rejection_reason").isNull()
-        out = c.agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_distinct(position).alias("landed"),
-            F.count_distinct(F.when(~ok, position)).alias("quarantined"),
-            F.count_distinct(F.when(ok, position)).alias("valid"),
-            F.count_distinct(F.when(ok, F.col("event_id"))).alias("clean"))
+        positions = self.classified_fields(RULE_FIELDS).groupBy(*POSITION).agg(
+            F.count(F.lit(1)).alias("rows"), F.min(F.when(ok, F.col("event_id"))).alias("valid_id"))
+        out = positions.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("input_rows"),
+            F.count(F.lit(1)).alias("landed"),
+            F.count_if(F.col("valid_id").isNull()).alias("quarantined"),
+            F.count("valid_id").alias("valid"),
+            F.count_distinct("valid_id").alias("clean"))
         return out.withColumn("redelivered", F.col("valid") - F.col("clean"))
 
     # -- detections ----------------------------------------------------------------------------

@@ -315,6 +315,11 @@ UNION ALL SELECT 'alerts_bruteforce', (SELECT count(*) FROM bf WHERE
 UNION ALL SELECT 'alerts_portscan', (SELECT count(*) FROM ps WHERE
   {_CLOSED.format(cond="source = 'firewall'")})
 UNION ALL SELECT 'alerts_sqli', (SELECT count(*) FROM sqli)"""
+STREAMED_ALERT_FACTS_SQL = f"""WITH {_layers(_TOPIC)}, {_detections('valid')},
+bf_closed AS (SELECT * FROM bf WHERE {_CLOSED.format(cond="source = 'auth' AND outcome = 'failure'")}),
+ps_closed AS (SELECT * FROM ps WHERE {_CLOSED.format(cond="source = 'firewall'")}),
+{_marts('bf_closed', 'ps_closed', 'sqli')}
+SELECT * FROM facts"""
 
 # The message layers, every column except the landing time, which is the time a job runs.
 # These keep the raw text, so they decode bytes that are not UTF-8 with U+FFFD replacement via

@@ -17,6 +17,9 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 ENVELOPE = _struct(("key", B), ("value", B), ("topic", S), ("partition", I), ("offset", L),
                    ("timestamp", TS))
 
+# A message as a producer sends it.
+MESSAGES = _struct(("key", B), ("value", B))
+
 # The fixed 14-field JSON payload, in wire order.
 PAYLOAD = _struct(("event_id", S), ("ts", S), ("source", S), ("host", S), ("src_ip", S),
                   ("dst_ip", S), ("dst_port", I), ("user", S), ("outcome", S), ("http_method", S),

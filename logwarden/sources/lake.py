@@ -30,19 +30,22 @@ _BATCH_PREFIX = "batch="
 
 
 class Lake:
-    """A lake rooted at ``root`` (any Hadoop file system URI)."""
+    """A lake rooted at ``root`` (any Hadoop file system URI). Checkpoints of the streams that write
+    it lie in ``checkpoints``, or inside the lake."""
 
-    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet",
+                 checkpoints: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = table_format
+        self.checkpoints = (checkpoints or f"{self.root}/_checkpoints").rstrip("/")
 
     # -- paths -----------------------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+        return f"{self.checkpoints}/{name}"
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -88,13 +91,14 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
 
-    def append_batch(self, df: DataFrame, layer: str, name: str, batch: int) -> None:
+    def append_batch(self, df: DataFrame, layer: str, name: str, batch: int,
+                     partition_by: Sequence[str] = ()) -> None:
         """Append a stream's numbered batch, once however often it is tried."""
         target = f"{self.path(layer, name)}/{_BATCH_PREFIX}{batch}"
         if self._exists(target):
             return
         aside = f"{self.root}/_incoming/{name}-{batch}-{uuid.uuid4().hex[:8]}"
-        df.write.format(self.format).save(aside)
+        df.write.format(self.format).partitionBy(*partition_by).save(aside)
         fs, source = self._fs(aside)
         _, destination = self._fs(target)
         fs.mkdirs(destination.getParent())

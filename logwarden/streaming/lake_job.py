@@ -14,7 +14,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.config import DEFAULTS, Settings
@@ -22,10 +21,12 @@ from logwarden.operators import dedup, detect
 from logwarden.operators.landing import land_messages, not_yet_landed
 from logwarden.operators.parsing import parse_landed
 from logwarden.operators.quality import classify, quarantine_rows, valid_rows
-from logwarden.schemas import (BRUTE_FORCE_FIELDS, INJECTION_FIELDS, LAKE_TABLES,
+from logwarden.operators.publish import encode_messages
+from logwarden.schemas import (BRUTE_FORCE_FIELDS, CLEAN_EVENTS, INJECTION_FIELDS, LAKE_TABLES,
                                PORT_SCAN_FIELDS, RAW_EVENTS, RULE_FIELDS)
 from logwarden.session import use_rocksdb_state, use_utc
 from logwarden.sources.lake import Lake
+from logwarden.sources.topic import start_publishing
 
 DOWNSTREAM = ("quarantine", "events", "alerts_bruteforce", "alerts_portscan", "alerts_sqli")
 STATEFUL = ("events", "alerts_bruteforce", "alerts_portscan")
@@ -34,7 +35,7 @@ STATEFUL = ("events", "alerts_bruteforce", "alerts_portscan")
 EMIT_ON_WATERMARK = ("alerts_bruteforce", "alerts_portscan")
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 PARTITIONS = {"events": ["event_date", "source"]}
-LAYOUT_KEYS = {"events": "event_id"}
+LAYOUT_KEYS = {"events": "event_id"}  # splits a folder of very many rows
 
 
 def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
@@ -70,43 +71,35 @@ def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
     }
 
 
-def laid_out(df: DataFrame, name: str, files_per_folder: int) -> DataFrame:
-    """Rows of a partitioned table grouped so each trigger writes about ``files_per_folder``
-    files into each layout folder. Without it every state partition would write a small file
-    into every folder on every trigger; a hash bucket of the key spreads a busy folder (the
-    current day) over several writers instead of one."""
-    if name not in PARTITIONS:
-        return df
-    bucket = F.pmod(F.hash(F.col(LAYOUT_KEYS[name])), F.lit(files_per_folder))
-    return df.repartition(*[F.col(c) for c in PARTITIONS[name]], bucket)
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = False,
                trigger_interval: str = DEFAULTS.trigger_interval,
-               files_per_folder: int = DEFAULTS.files_per_layout_folder) -> StreamingQuery:
+               rows_per_file: int = DEFAULTS.rows_per_file) -> StreamingQuery:
     """Append ``df`` to its lake table as a named query with its own checkpoint."""
-    if name == "raw_events":
-        return _start_landing(df, lake, available_now, trigger_interval)
     layer, _ = LAKE_TABLES[name]
-    df = laid_out(df, name, files_per_folder)
-    writer = (df.writeStream.format(lake.format).outputMode("append").queryName(name)
-              .option("checkpointLocation", lake.checkpoint(name)))
-    if name in PARTITIONS:
-        writer = writer.partitionBy(*PARTITIONS[name])
+    writer = df.writeStream.queryName(name).option("checkpointLocation", lake.checkpoint(name))
+    if name == "raw_events":
+        writer = writer.foreachBatch(_lands_new_positions(lake))
+    elif name in PARTITIONS:
+        writer = writer.foreachBatch(_writes_by_size(lake, name, rows_per_file))
+    else:
+        writer = (writer.format(lake.format).outputMode("append")
+                  .option("path", lake.path(layer, name)))
     if not available_now:
-        return writer.trigger(processingTime=trigger_interval).start(lake.path(layer, name))
+        return writer.trigger(processingTime=trigger_interval).start()
     # When draining, a batch without data only evicts state for the other tables; skip it.
     spark = df.sparkSession
     before = spark.conf.get(_NO_DATA_BATCHES, "true")
     spark.conf.set(_NO_DATA_BATCHES, "true" if name in EMIT_ON_WATERMARK else "false")
     try:
-        return writer.trigger(availableNow=True).start(lake.path(layer, name))
+        return writer.trigger(availableNow=True).start()
     finally:
         spark.conf.set(_NO_DATA_BATCHES, before)
 
 
-def _start_landing(landed: DataFrame, lake: Lake, available_now: bool,
-                   trigger_interval: str) -> StreamingQuery:
+def _lands_new_positions(lake: Lake) -> BatchWriter:
     """Land every position once. A topic can repeat a stretch long after it was first sent, and
     files can arrive in any order, so each batch is compared with the table itself; no state is
     kept and no message is too late."""
@@ -120,9 +113,27 @@ def _start_landing(landed: DataFrame, lake: Lake, available_now: bool,
         finally:
             batch.unpersist()
 
-    trigger = {"availableNow": True} if available_now else {"processingTime": trigger_interval}
-    return (landed.writeStream.queryName("raw_events").foreachBatch(land)
-            .option("checkpointLocation", lake.checkpoint("raw_events")).trigger(**trigger).start())
+    return land
+
+
+def _writes_by_size(lake: Lake, name: str, rows_per_file: int) -> BatchWriter:
+    """Write a partitioned table so that the number of files follows the rows of the trigger: rows
+    are cut into ranges of about ``rows_per_file`` along the layout, so small folders share a writer
+    and a large one gets as many as it needs."""
+    layer, _ = LAKE_TABLES[name]
+    layout = PARTITIONS[name]
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()  # the state store is updated once
+        try:
+            rows = batch.count()
+            if rows:
+                ranges = batch.repartitionByRange(-(-rows // rows_per_file), *layout, LAYOUT_KEYS[name])
+                lake.append_batch(ranges, layer, name, number, layout)
+        finally:
+            batch.unpersist()
+
+    return write
 
 
 @dataclass
@@ -151,7 +162,7 @@ class SecurityLakeJob:
     def _start(self, name: str, df: DataFrame, available_now: bool) -> StreamingQuery:
         return start_sink(df, self.lake, name, available_now=available_now,
                           trigger_interval=self.settings.trigger_interval,
-                          files_per_folder=self.settings.files_per_layout_folder)
+                          rows_per_file=self.settings.rows_per_file)
 
     def _record(self, q: StreamingQuery) -> None:
         self.progress.setdefault(q.name, []).extend(q.recentProgress)
@@ -199,6 +210,16 @@ class SecurityLakeJob:
                 q.awaitTermination()
                 self._record(q)
 
+    def publish(self, *, folder: str | None = None, bootstrap_servers: str | None = None,
+                topic: str | None = None, trigger_interval: str | None = None) -> StreamingQuery:
+        """Publish each event once as the clean table gains it, to a topic or a folder. The query has
+        its own checkpoint, so it can start later than the others and resumes where it stopped."""
+        use_utc(self.spark)
+        clean = self.lake.read_stream("silver", "events", CLEAN_EVENTS, self.settings.max_files_per_trigger)
+        return start_publishing(encode_messages(clean), self.lake.checkpoint("published_events"),
+                                folder=folder, bootstrap_servers=bootstrap_servers, topic=topic,
+                                trigger_interval=trigger_interval)
+
     def table(self, name: str) -> DataFrame:
         layer, schema = LAKE_TABLES[name]
         return self.lake.read(layer, name, schema)

@@ -166,19 +166,27 @@ def test_run_works_after_a_drain_and_stops_all_writers_when_one_fails(spark):
     assert failed and not spark.streams.active
 
 
-def test_clean_table_writes_few_files_per_folder(spark):
+def test_clean_table_files_follow_the_rows_of_a_folder(spark):
     import os
+    from dataclasses import replace
 
     work = tempfile.mkdtemp(prefix="stream-test-")
     feed = f"{work}/feed"
-    rows = [message(event(i, source=["auth", "web", "firewall"][i % 3], outcome="success"), i,
-                    broker=T + dt.timedelta(seconds=i)) for i in range(300)]
+    rows = [message(event(i, source="web" if i > 20 else "auth", outcome="success"), i,
+                    broker=T + dt.timedelta(seconds=i)) for i in range(320)]
     _write_batch(spark, feed, rows)
-    job = lake_job(spark, feed, lake_root=f"{work}/lake")
-    job.drain(("raw_events", "events"))
-    folders = {}
-    for root, _, files in os.walk(f"{work}/lake/silver/events"):
-        n = sum(f.endswith(".parquet") for f in files)
-        if n:
-            folders[root] = n
-    assert len(folders) == 3 and max(folders.values()) <= job.settings.files_per_layout_folder
+
+    def files(rows_per_file):
+        job = lake_job(spark, feed, lake_root=f"{work}/lake-{rows_per_file}")
+        job.settings = replace(job.settings, rows_per_file=rows_per_file)
+        job.drain(("raw_events", "events"))
+        assert job.table("events").count() == 320
+        found = {}
+        for folder, _, names in os.walk(job.lake.path("silver", "events")):
+            if n := sum(name.endswith(".parquet") for name in names):
+                found[os.path.basename(folder)] = n
+        return found
+
+    assert files(1_000_000) == {"source=web": 1, "source=auth": 1}
+    skewed = files(30)
+    assert skewed["source=web"] >= 8 and skewed["source=auth"] <= 2
