@@ -51,11 +51,13 @@ class CompressionModel:
     good: bytes
     bad: bytes
     weights: tuple[float, ...]  # of the constant and the two features
+    least_share: float = 0.0  # the second feature counts as no less than this
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         if not self.good:  # one class was missing; the constant is all that is known
             return np.full(len(texts), 1 / (1 + np.exp(-self.weights[0])))
         x = _features(texts, self.good, self.bad)
+        x[:, 1] = np.maximum(x[:, 1], self.least_share)
         return 1 / (1 + np.exp(-(self.weights[0] + x @ np.array(self.weights[1:]))))
 
 
@@ -90,11 +92,16 @@ def fit_texts(texts: Sequence[bytes], labels: Sequence[int], good_share: float |
     good, bad = (_dictionary([t for t, use in zip(texts, teach & (y == label), strict=True) if use])
                  for label in (1, 0))
     test = ~teach if len(set(y[~teach])) == 2 else teach
-    constant, *rest = _logistic(_features([t for t, use in zip(texts, test, strict=True) if use], good, bad), y[test])
+    x = _features([t for t, use in zip(texts, test, strict=True) if use], good, bad)
+    # A text that stands in a dictionary word for word shrinks to nearly nothing, which says nothing
+    # of its class; it counts as one that compresses very well.
+    least = float(np.quantile(x[:, 1], 0.01))
+    x[:, 1] = np.maximum(x[:, 1], least)
+    constant, *rest = _logistic(x, y[test])
     drawn = y[test].mean()
     share = min(max(share, 1e-3), 1 - 1e-3)
     shift = np.log(share / (1 - share)) - np.log(drawn / (1 - drawn))
-    return CompressionModel(good, bad, (float(constant + shift), *rest))
+    return CompressionModel(good, bad, (float(constant + shift), *rest), least)
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, key: str = "doc_id",
