@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm import compression_quality, mixing, near_copies, packing, surrogates
 from logwarden.llm.queries import SURROGATE_KEY, learnable, prepare, read
-from logwarden.llm.subset import rows_without
+from logwarden.llm.subset import rows_without, unused
 from logwarden.session import materialize
 
 
@@ -21,8 +21,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Documents that the compression classifier takes for good text."""
     prepare(spark)
     model = compression_quality.fit(docs, read(spark, root, "labels"), learnable())
-    scored = compression_quality.score(docs, model, into="quality_score")
-    return scored.filter(F.col("quality_score") >= compression_quality.LEAST_SCORE).select(docs.columns)
+    scored = compression_quality.score(docs, model, into=(column := unused(docs, "quality_score")))
+    return scored.filter(F.col(column) >= compression_quality.LEAST_SCORE).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,15 +35,17 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
     prepare(spark)
-    replaced = surrogates.pseudonymise(docs, os.environ.get(SURROGATE_KEY, "surrogates"))
-    new = {"text": F.col("replaced.text"), "n_chars": F.length("replaced.text").cast("long")}
+    column = unused(docs, "replaced")
+    replaced = surrogates.pseudonymise(docs, os.environ.get(SURROGATE_KEY, "surrogates"), into=column)
+    new = {"text": F.col(column)["text"], "n_chars": F.length(F.col(column)["text"]).cast("long")}
     return replaced.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     prepare(spark)
-    return mixing.repeated(mixing.mix(docs)).select(docs.columns)
+    column = unused(docs, "mix")
+    return mixing.repeated(mixing.mix(docs, into=column), column).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -93,8 +93,8 @@ def _cuts(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0,
-        key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The rows with a column mix: size (words), source_size and target (the source's), copies.
+        key: str = "doc_id", source: str = "source", text: str = "text", into: str = "mix") -> DataFrame:
+    """The rows with a column ``into``: size (words), source_size and target (the source's), copies.
 
     Longer documents are likelier to get the extra copy, in proportion to the digits of their size.
     copies is 0 for a document that is left out. Null and empty texts have no words and cost nothing,
@@ -112,27 +112,28 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int =
         .select(F.col("source").alias("of"), "source_size", "target", "mean_pull", whole.alias("whole"),
                 rest.alias("rest"), F.greatest(rest / some, F.lit(1e-9)).alias("part")), "source-targets")
     cuts = _cuts(sizes, targets, seed)
+    planned = f"{into}_plan"
     plan = materialize(
         targets.join(cuts, targets["of"].eqNullSafe(cuts["of"]), "left")
-        .select(F.struct(targets["*"], cuts["cut"], cuts["last_key"]).alias("mix_plan")), "source-plan")
+        .select(F.struct(targets["*"], cuts["cut"], cuts["last_key"]).alias(planned)), "source-plan")
 
     def of(name: str) -> Column:
-        return F.col("mix_plan")[name]
+        return F.col(planned)[name]
 
-    sized = docs.withColumn("mix", size)
-    drawn = F.struct(_place(docs[key], F.col("mix"), of("part"), of("mean_pull"), seed).alias("place"),
+    sized = docs.withColumn(into, size)
+    drawn = F.struct(_place(docs[key], F.col(into), of("part"), of("mean_pull"), seed).alias("place"),
                      docs[key].alias("key")) < of("cut")
     # Without a cut, all documents fit into the rest, or there is no rest.
     last = F.coalesce(docs[key] == of("last_key"), F.lit(False))
-    extra = (F.col("mix") > 0) & (of("rest") > 0) & (F.coalesce(drawn, F.lit(True)) | last)
+    extra = (F.col(into) > 0) & (of("rest") > 0) & (F.coalesce(drawn, F.lit(True)) | last)
     return (sized.join(plan, docs[source].eqNullSafe(of("of")))
-            .withColumn("mix", F.struct(F.col("mix").alias("size"), of("source_size").alias("source_size"),
+            .withColumn(into, F.struct(F.col(into).alias("size"), of("source_size").alias("source_size"),
                                         of("target").alias("target"),
                                         (of("whole") + extra.cast("long")).alias("copies")))
-            .drop("mix_plan"))
+            .drop(planned))
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
-    """Each row as often as its copies say, without the column mix."""
-    copies = F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))
-    return mixed.withColumn("mix", F.explode(copies)).drop("mix")
+def repeated(mixed: DataFrame, column: str = "mix") -> DataFrame:
+    """Each row as often as the copies in ``column`` say, without that column."""
+    copies = F.array_repeat(F.lit(0), F.col(column)["copies"].cast("int"))
+    return mixed.withColumn(column, F.explode(copies)).drop(column)

@@ -1,4 +1,5 @@
-"""Rows of a large table whose keys are in another one, with most others dropped at the scan."""
+"""Rows of a large table whose keys are in another one, with most others dropped at the scan; and
+names for columns that join a table for a while."""
 
 from __future__ import annotations
 
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 23
 
 
+def unused(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``table`` begins with it."""
+    while any(c.lower().startswith(name) for c in table.columns):
+        name += "_"
+    return name
+
+
 def rows_of(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` is in ``keys``, which has that column only."""
     return table.filter(_maybe_in(keys, key)).join(keys, key, "left_semi")
