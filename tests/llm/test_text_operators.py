@@ -119,6 +119,19 @@ def test_components_of_near_copies_equal_brute_force(spark):
     assert near_copies.components(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 1000])
+def test_one_link_joins_two_groups_of_closer_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
+    left = [f"w{k}" for k in range(400)]
+    right = [*left[:100], *(f"v{k}" for k in range(28)), *left[128:]]  # shares 85.05% with left
+    texts = []
+    for side, words in (("x", left), ("y", right)):
+        copies = [[*words[:at], f"{side}{at}", *words[at + 1 :]] for at in range(200, 380, 15)]
+        texts += [" ".join(w) for w in (*copies[:6], words, *copies[6:])]
+    found = near_copies.components(documents(spark, texts)).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_licences_match_whole_texts_and_notices(spark):
     mit = TEXTS[0][1]
     texts = [f"Copyright (c) 2020 A Person\n\n{mit.upper()}", mit.replace("sublicense", "sub-licence"), f"{mit} And more.",
