@@ -16,6 +16,9 @@ from logwarden.llm.queries import SURROGATE_KEY, learnable, prepare, read
 from logwarden.llm.subset import rows_without, unused
 from logwarden.session import materialize
 
+#: Documents are near copies if they share so many hundredths of their word shingles.
+LEAST_COPIED = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the compression classifier takes for good text."""
@@ -28,7 +31,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group of near copies."""
     prepare(spark)
-    extra = near_copies.components(docs).filter(~F.col("kept")).select("doc_id")
+    extra = near_copies.components(docs, least=LEAST_COPIED).filter(~F.col("kept")).select("doc_id")
     return rows_without(docs, materialize(extra, "near-copies"), "doc_id")
 
 

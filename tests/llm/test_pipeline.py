@@ -48,6 +48,13 @@ def test_each_stage_keeps_the_columns_and_does_its_part(spark, root):
     assert corpus_pipeline.mix_sources(spark, docs, root).columns == docs.columns
 
 
+def test_near_copies_at_80_percent_are_dropped(spark, root):
+    words = [f"w{k}" for k in range(200)]
+    like = [*words[:90], *(f"v{k}" for k in range(15)), *words[105:]]  # shares 82.3% of the shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(like))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, root).collect()] == [1]
+
+
 def test_all_stages_end_in_gapless_sequences(spark, root):
     ends = {}
     for r in corpus_pipeline.run(spark, root).orderBy("sequence_id", "offset").collect():
