@@ -4,7 +4,8 @@ Every window of words belongs to the smallest hash of a short run of words in it
 windows share an anchor wherever they stand. Neighbouring windows of one anchor form a passage. Only
 passages whose anchor occurs more than once can repeat; they go to the shard of their anchor, which
 builds a compressed index of its distinct passages and searches each of them in it. The work grows
-with the text, not with the number of shards times the text.
+with the text, not with the number of shards times the text. Where an anchor has very many passages, such
+as one in a notice on every page, their windows are counted one by one instead, spread by the window.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ WINDOW = 35
 ANCHOR = 8
 #: Words indexed at once; an anchor's passages stay together.
 SHARD_WORDS = 1_000_000
+#: An anchor whose distinct passages have more words is not indexed; its windows are counted.
+GROUP_WORDS = 100_000
 
 
 def passages(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -180,6 +183,29 @@ def _searched(distinct: DataFrame, window: int) -> DataFrame:
             .mapInArrow(searched, "anchor long, id long, covered array<long>"))
 
 
+def _counted(distinct: DataFrame, window: int) -> DataFrame:
+    """What _searched gives, from the counts of all windows; no task holds the passages of an anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, bounds in slices(batch.column(3)):
+                words = words_of(data, bounds)
+                hashes = words.hashes()
+                at, one = window_hashes(words, hashes, window)
+                _, two = window_hashes(words, mixed(hashes, 13), window)
+                passage = words.document[at]
+                own = [batch.column(k)[first:end].take(pa.array(passage)) for k in range(3)]
+                yield pa.record_batch({
+                    "anchor": own[0], "id": own[1], "copies": own[2], "at": pa.array(at - words.first[passage], pa.int64()),
+                    "one": one.view(np.int64), "two": two.view(np.int64)})
+
+    windows = materialize(distinct.select("anchor", "id", "copies", F.col("text").cast("string"))
+                          .mapInArrow(cut, "anchor long, id long, copies long, at long, one long, two long"), "windows")
+    often = windows.groupBy("one", "two").agg(F.sum("copies").alias("times")).filter("times > 1").select("one", "two")
+    return (windows.join(often, ["one", "two"], "left_semi").groupBy("anchor", "id")
+            .agg(F.flatten(F.collect_list(F.array("at", F.col("at") + window))).alias("covered")))
+
+
 def removed(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_words, n_removed and kept_sha256 of each document.
 
@@ -193,8 +219,13 @@ def removed(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
     wanted = materialize(spread.join(often, "anchor", "left_semi").groupBy("key")
                          .agg(F.collect_set("anchor").alias("wanted")), "repeated-anchors")
     found = materialize(_passage_texts(rows_of(docs, wanted.select("key"), "key"), wanted, window), "passages")
-    distinct = found.groupBy("anchor", "id").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    repeats = _searched(distinct.select("anchor", "id", "text", "copies"), window)
+    distinct = materialize(found.groupBy("anchor", "id").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+                           .select("anchor", "id", "text", "copies"), "distinct-passages")
+    words = F.size(F.split(F.col("text").cast("string"), " "))
+    large = materialize(distinct.groupBy("anchor").agg(F.sum(words).alias("words"))
+                        .filter(F.col("words") > GROUP_WORDS).select("anchor"), "large-anchors")
+    repeats = (_searched(distinct.join(large, "anchor", "left_anti"), window)
+               .union(_counted(distinct.join(large, "anchor", "left_semi"), window)))
     spans = materialize(found.select("key", "start", "anchor", "id").join(repeats, ["anchor", "id"])
                         .select("key", F.transform("covered", lambda x: x + F.col("start")).alias("span"))
                         .groupBy("key").agg(F.flatten(F.collect_list("span")).alias("spans")), "repeated-spans")

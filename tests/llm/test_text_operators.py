@@ -83,7 +83,11 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert compression_quality.score(docs, none, into="own").first().own == 0.5
 
 
-def test_repeated_windows_are_removed_as_by_brute_force(spark):
+@pytest.mark.parametrize("most", [repeated_text.GROUP_WORDS, 25])
+def test_repeated_windows_are_removed_as_by_brute_force(spark, monkeypatch, most):
+    indexed, search = [], repeated_text._searched
+    monkeypatch.setattr(repeated_text, "GROUP_WORDS", most)
+    monkeypatch.setattr(repeated_text, "_searched", lambda found, size: indexed.append(found) or search(found, size))
     window = 10
     texts = [*ODD, f"intro {PROSE[1]} end", "x y z " * 5, "p q r s t u v w x y z"]
     words = {k: WORD.findall(t or "") for k, t in enumerate(texts)}
@@ -96,6 +100,10 @@ def test_repeated_windows_are_removed_as_by_brute_force(spark):
         expected[k] = (len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest())
     found = repeated_text.removed(documents(spark, texts), window)
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+    held = Counter()
+    for r in indexed[0].collect():
+        held[r.anchor] += len(r.text.split())
+    assert max(held.values()) <= most
 
 
 def test_components_of_near_copies_equal_brute_force(spark):
