@@ -38,7 +38,7 @@ GIVEN_NAMES = (
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана"),
 )
 _LIST_OF = {name: names for names in GIVEN_NAMES for name in names}
-#: A capitalised word behind one of these is taken for a name.
+#: A capitalised word behind one of these, or behind a listed given name, is taken for a name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme",
           "Señor", "Señora", "Sr", "Sra", "господин", "госпожа", "Господин", "Госпожа")
 
@@ -49,11 +49,22 @@ PATTERNS = {
     "email": re.compile(r"[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)*\.[^\W\d_]{2,}"),
     "secret": re.compile(r"(?<![^\W_])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![^\W_])|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"),
     "ip": re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
-    "phone": re.compile(r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
-                        r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])"),
+    "phone": re.compile("|".join((
+        # With a country code; the area code may be a single digit.
+        r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d(?:[ .-]\d{2,4}){2,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\d)",
+        # 212-555-0147
+        r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])",
+        # 01 42 68 53 00
+        r"(?<![\w.-])0[1-9](?:[ .-]?\d{2}){4}(?![\w-]|\.\d)",
+        # 030 1234567, (089) 123 456, 020 7946 0958
+        r"(?<![\w.-])(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))(?=(?:[ -]?\d){5})\d{3,8}(?:[ -]\d{2,4}){0,3}(?![\w-]|\.\d)",
+        # 912 345 678, 91 234 56 78, 612 34 56 78
+        r"(?<![\w.-])(?<!\d )(?:[6-9]\d\d(?:(?:[ -]\d{3}){2}|(?:[ -]\d\d){3})|9\d[ -]\d{3}(?:[ -]\d\d){2})(?![\w-]|[ .]\d)",
+    ))),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"),
 }
-_NAMED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({_NAME}(?:[ -]{_NAME}){{0,2}})")
+_NAMED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({_NAME}(?:[ -]{_NAME}){{0,2}})"
+                    rf"|\b((?:{'|'.join(_LIST_OF)})(?:[ -]{_NAME}){{1,2}})")
 
 
 def _number(text: str, alphabets: dict[str, str]) -> tuple[int, int]:
@@ -139,7 +150,8 @@ def replacement(value: str, kind: str, key: bytes) -> str:
     if kind == "phone":
         digits = re.sub(r"\D", "", value)
         country = len(re.match(r"\+?(\d*)", value)[1]) if value[0] == "+" and not value[1:].isdigit() else 0
-        new = iter(digits[:country] + surrogate(digits[country:], kind + digits[:country], key))
+        new = iter(digits[:country] + surrogate(digits[country:], kind + digits[:country], key,
+                                                  lambda d: (d[:1] == "0", d[:2] == "00")))  # trunk prefixes stay
         return re.sub(r"\d", lambda _: next(new), value)
     low = value.lower()
     stem, dot, ending = low.rpartition(".") if kind == "email" else (low, "", "")
@@ -153,7 +165,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     digits = re.search("[0-9]", text)
     found = [(m.start(), m.end(), kind) for kind, pattern in PATTERNS.items()
              if ("@" in text if kind == "email" else digits) for m in pattern.finditer(text)]
-    names = {word for m in _NAMED.finditer(text) for word in re.split("[ -]", m[1])}
+    names = {word for m in _NAMED.finditer(text) for word in re.split("[ -]", m[1] or m[2])}
     if names:  # later mentions may lack the title
         found += [(m.start(), m.end(), "name")
                   for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, names))})\b", text)]

@@ -165,6 +165,25 @@ def test_surrogates_keep_format_and_identity(spark):
     assert len(emails) == 2 and emails[0].lower() == emails[1].lower()
 
 
+# Made-up names and numbers.
+@pytest.mark.parametrize("text", [
+    "Then Anna Schmidt wrote, call 020 7946 0958 or 212-555-0147", "Dass Klaus Weber anrief: 030 1234567 oder +49 30 123456",
+    "Hier Camille Durand a dit +33 1 42 68 53 00 ou 01 42 68 53 00", "Ayer Lucia Moreno dijo 912 345 678 o +34 612 34 56 78",
+    "Вчера Анна Петрова дала +7 495 123-45-67 и +7 (495) 123-45-67"])
+def test_names_without_titles_and_phones_of_each_language(text):
+    found = [(text[a:b], kind) for a, b, kind in surrogates.entities(text)]
+    assert [v for v, kind in found if kind == "name"] == text.split()[1:3]
+    phones = [v for v, kind in found if kind == "phone"]
+    assert len(phones) == 2 and not re.search("[0-9]", re.sub("|".join(map(re.escape, phones)), "", text))
+    new, count = surrogates.replace_entities(text, b"k")
+    assert count == 4 and not any(v in new for v, _ in found)
+    assert [kind for *_, kind in surrogates.entities(new)].count("phone") == 2
+
+
+def test_plain_numbers_are_no_phones():
+    assert surrogates.entities("From 0900-1200, 1 200 300, 2.500.000, +1 200, 2020-01-02 and 01.02.2020.") == []
+
+
 def test_surrogates_are_a_permutation():
     values = [f"{k:04d}" for k in range(10_000)]
     new = [surrogates.surrogate(v, "card", b"k", lambda s: int(s) % 7 == 0) for v in values]
