@@ -1,4 +1,9 @@
-"""Public texts of short licences, and the usual one-line notices, by SPDX identifier."""
+"""Public texts of licences, and the usual one-line notices, by SPDX identifier.
+
+Long texts lie in ``license_files``, each named by its identifier.
+"""
+
+from pathlib import Path
 
 _BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS
@@ -49,6 +54,21 @@ TEXTS = (
     ("0BSD", f"{_ISC_START}.\n{_ISC_END}"),
 )
 
+#: What many copies of a long text leave out: how to apply it, behind its terms.
+_APPENDICES = ("APPENDIX: How to apply", "How to Apply These Terms", "Appendix: How to Apply These Terms",
+               "ADDENDUM: How to use this License")
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the long licences, with and without their appendix."""
+    found = []
+    for path in sorted((Path(__file__).parent / "license_files").glob("*.txt")):
+        text = path.read_text("utf-8")
+        ends = [at for words in _APPENDICES if (at := text.rfind(words)) > 0]
+        found += [(path.stem, text), *((path.stem, text[:at]) for at in ends)]
+    return found
+
+
 _NAMES = (
     ("MIT", "the MIT License"), ("Apache-2.0", "the Apache License, Version 2.0"), ("Apache-2.0", "Apache-2.0"),
     ("GPL-2.0-only", "the GNU General Public License, version 2"),

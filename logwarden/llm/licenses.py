@@ -1,6 +1,6 @@
 """Find known licences by the digest of their normalised text.
 
-Case, punctuation, white space, copyright lines and the spellings that licences are commonly written
+Case, punctuation, white space, copyright lines, list numbers and the spellings that licences are commonly written
 in make no difference. Whole texts are compared, and each line of a text too, so that one-line
 notices in longer documents are found.
 """
@@ -11,18 +11,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm.license_texts import NOTICES, TEXTS
+from logwarden.llm.license_texts import NOTICES, TEXTS, long_texts
 
 #: British and other spellings, and what they are taken for.
 SPELLINGS = (("licence", "license"), ("organis", "organiz"), ("authoris", "authoriz"), ("recognis", "recogniz"),
              ("favour", "favor"), ("acknowledgement", "acknowledgment"), ("judgement", "judgment"),
              ("fulfilment", "fulfillment"), ("wilful", "willful"), ("https", "http"))
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright (?:\(c\)|©|[\[<(]?(?:\d{4}|year))|©|\(c\) *\d)[^\n]*$"
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright (?:\(c\)|©|[\[<(]?(?:\d{4}|y{4}|year))|©|\(c\) *\d)[^\n]*$"
+
+_RIGHTS_LINE = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+_LIST_NUMBER = r"(?m)^[^\p{L}\p{N}\n]*\d{1,2}[.)](?=\s)"
 
 
 def canonical(text: Column) -> Column:
-    """Letters and digits in lower case, without copyright lines; line breaks stay."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """Letters and digits in lower case, without copyright lines and list numbers; line breaks stay."""
+    text = F.lower(text)
+    for left_out in (_COPYRIGHT_LINE, _RIGHTS_LINE, _LIST_NUMBER):
+        text = F.regexp_replace(text, left_out, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
     for written, meant in SPELLINGS:
         text = F.replace(text, F.lit(written), F.lit(meant))
@@ -34,8 +39,8 @@ def _digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """license_id and text of common short licences and of the notices that name a licence."""
-    rows = [*TEXTS, *NOTICES]
+    """license_id and text of common licences and of the notices that name a licence."""
+    rows = [*TEXTS, *long_texts(), *NOTICES]
     return spark.createDataFrame(pa.table({"license_id": [i for i, _ in rows], "text": [t for _, t in rows]}))
 
 

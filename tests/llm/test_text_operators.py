@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm import (compression_quality, fertility, licenses, near_copies, packing, repeated_text,
                            surrogates)
-from logwarden.llm.license_texts import TEXTS
+from logwarden.llm.license_texts import TEXTS, long_texts
 from logwarden.llm.tokens import BYTE_BPE, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +149,17 @@ def test_licences_match_whole_texts_and_notices(spark):
     assert found[3].notice_ids == ["MIT"] and found[4].text_digest is None
 
 
+def test_licences_match_long_texts_and_usual_forms(spark):
+    long = dict(reversed(long_texts()))
+    bsd = next(t for i, t in TEXTS if i == "BSD-2-Clause")
+    texts = [*(long[i] for i in sorted(long)), long["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A Person"),
+             long["GPL-3.0-only"].partition("How to Apply These Terms to Your New Programs\n")[0],
+             f"Copyright (c) 2020, A Person\nAll rights reserved.\n\n{bsd}", bsd.replace("1. ", "* ").replace("2. ", "* ")]
+    found = {r.doc_id: r for r in licenses.scan(documents(spark, texts), licenses.known_licenses(spark)).collect()}
+    assert [found[k].license_id for k in range(len(texts))] == [
+        *sorted(long), "Apache-2.0", "GPL-3.0-only", "BSD-2-Clause", "BSD-2-Clause"]
+
+
 # Made-up personal data.
 ENTITIES = ["ann.lee7@mail.example.com", "+1 (212) 555-0147", "4242 4242 4242 4242", "93.184.216.34",
             "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"]
