@@ -29,10 +29,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies.
+
+    Of rows with the same id and text one stays. Where ids are missing or repeated, rows are numbered
+    in the order of their ids, so each is a document of its own.
+    """
     prepare(spark)
-    extra = near_copies.components(docs, least=LEAST_COPIED).filter(~F.col("kept")).select("doc_id")
-    return rows_without(docs, materialize(extra, "near-copies"), "doc_id")
+    columns, key = docs.columns, "doc_id"
+    if not docs.groupBy(key).count().filter("count > 1 or doc_id is null").isEmpty():
+        once = docs.filter("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(docs.filter("doc_id is null"))
+        key = unused(docs, "row")
+        docs = materialize(once.orderBy(F.col("doc_id").asc_nulls_last())
+                           .withColumn(key, F.monotonically_increasing_id()), "numbered")
+    extra = near_copies.components(docs, key, least=LEAST_COPIED).filter(~F.col("kept")).select(key)
+    return rows_without(docs, materialize(extra, "near-copies"), key).select(columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

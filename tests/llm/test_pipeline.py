@@ -1,6 +1,7 @@
 """The corpus pipeline and every operator, on odd and on empty tables. All texts are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def test_near_copies_at_80_percent_are_dropped(spark, root):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, root).collect()] == [1]
 
 
+def test_copies_without_an_id_of_their_own_are_dropped(spark, root):
+    one, two, three = (prose(k, GOOD) for k in (1, 2, 3))
+    rows = [(7, one), (7, one), (7, two), (None, three), (None, three), (None, one), (8, None), (8, None), (9, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_near_copies(spark, docs, root).collect()
+    assert Counter(map(tuple, found)) == Counter([(7, one), (7, two), (None, three), (8, None)])
+
+
 def test_all_stages_end_in_gapless_sequences(spark, root):
     ends = {}
     for r in corpus_pipeline.run(spark, root).orderBy("sequence_id", "offset").collect():
