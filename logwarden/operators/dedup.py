@@ -39,9 +39,9 @@ def clean_events(valid: DataFrame, order: Sequence[str] = CLEAN_ORDER) -> DataFr
     return kept.select(*[c for c in CLEAN_COLUMNS if c in kept.columns])
 
 
-def clean_events_stream(valid: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+def clean_events_stream(valid: DataFrame, watermark: str = "10 minutes", keep: Sequence[str] = ()) -> DataFrame:
     """Stream: each ``event_id`` written at most once while it is within the event-time
-    watermark; rows already behind the watermark are dropped."""
+    watermark; rows already behind the watermark are dropped. ``keep`` names further columns to carry."""
     kept = (valid.withWatermark("event_ts", watermark)
             .dropDuplicatesWithinWatermark(["event_id"]))
-    return kept.withColumn("event_date", utc_date(F.col("event_ts"))).select(*CLEAN_COLUMNS)
+    return kept.withColumn("event_date", utc_date(F.col("event_ts"))).select(*keep, *CLEAN_COLUMNS)

@@ -90,15 +90,16 @@ def port_scan(events: DataFrame, threshold: int = 20, window: str = "1 minute",
 
 
 def sql_injection(events: DataFrame, signatures: Sequence[str] = INJECTION_SIGNATURES,
-                  distinct_on: Sequence[str] | None = None) -> DataFrame:
-    """One alert per web request whose path matches a signature; no window, no threshold."""
+                  distinct_on: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One alert per web request whose path matches a signature; no window, no threshold. ``keep`` names
+    further columns of the request to carry."""
     rows = events.filter((F.col("source") == "web") & is_injection(F.col("http_path"),
                                                                    signatures))
     if distinct_on:
         rows = rows.dropDuplicates(list(distinct_on))
     return (rows.withColumn("alert_type", F.lit("sql_injection"))
             .withColumn("severity", sqli_severity(F.col("http_status")))
-            .select(*SQLI_COLUMNS))
+            .select(*SQLI_COLUMNS, *keep))
 
 
 def signature_matches(events: DataFrame,

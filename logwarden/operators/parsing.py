@@ -21,9 +21,9 @@ def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION),
     anything but an in-range JSON integer is null on its own; text that is not one JSON object
     gives all-null fields. ``event_ts`` is the ISO-8601 ``ts``, or null.
 
-    The text is decoded as the only element of an array: text behind the object, or a second one,
-    makes that array invalid or longer. Single quotes and NaN, which Spark's reader would take, are
-    switched off.
+    The text is decoded as the first element of an array whose second and last one holds a hash of the
+    text. Whatever stands behind the object, a closing bracket included, makes that array invalid, longer,
+    or end before the hash. Single quotes and NaN, which Spark's reader would take, are switched off.
 
     The decoded array is expanded through ``inline(array(...))``: filters on its fields cannot
     be pushed below that generator, so each message is parsed once however many rules look at
@@ -31,13 +31,14 @@ def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION),
     quality-rule fields are always included).
     """
     payload = payload_subset(fields)
-    decoded = F.from_json(F.concat(F.lit("["), F.col("raw_json"), F.lit("]")), T.ArrayType(payload),
-                          STRICT_JSON)
+    end = F.xxhash64("raw_json").cast("string")
+    decoded = F.from_json(F.concat(F.lit("["), F.col("raw_json"), F.lit(',{"event_id":"'), end, F.lit('"}]')),
+                          T.ArrayType(payload), STRICT_JSON)
     parsed = landed.select(*keep, "raw_json", "kafka_ts", "ingested_at",
-                           F.inline(F.array(F.struct(decoded.alias("_decoded")))))
-    only = F.when(F.size("_decoded") == 1, F.col("_decoded")[0])
+                           F.inline(F.array(F.struct(decoded.alias("_decoded"), end.alias("_end")))))
+    whole = (F.size("_decoded") == 2) & (F.get("_decoded", F.lit(1))["event_id"] == F.col("_end"))
     parsed = parsed.select(*keep, "raw_json", "kafka_ts", "ingested_at",
-                           *[only[f.name].alias(f.name) for f in payload.fields])
+                           F.inline(F.array(F.when(whole, F.col("_decoded")[0]))))
     return parsed.withColumn("event_ts", parse_event_time(F.col("ts")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.config import VALID_SOURCES
+from logwarden.operators.parsing import parse_landed
 from logwarden.schemas import QUARANTINE_COLUMNS, VALID_COLUMNS
 
 Rule = tuple[str, Callable[[], Column]]
@@ -35,6 +36,12 @@ def classify(parsed: DataFrame, rules: Sequence[Rule] = QUALITY_RULES) -> DataFr
     return parsed.withColumn("rejection_reason", rejection_reason(rules))
 
 
+def checked_messages(landed: DataFrame) -> DataFrame:
+    """Landed messages decoded and classified, with their position. Only rejected ones keep their text."""
+    rows = classify(parse_landed(landed))
+    return rows.withColumn("raw_json", F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json")))
+
+
 def quarantine_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rejected messages with their original text and reason."""
     return (classified.filter(F.col("rejection_reason").isNotNull())

@@ -21,7 +21,7 @@ from logwarden.functions.signatures import is_injection
 from logwarden.operators import alerts, dedup, detect
 from logwarden.operators.landing import land_messages
 from logwarden.operators.parsing import parse_events, parse_landed
-from logwarden.operators.quality import classify, quarantine_rows, valid_rows
+from logwarden.operators.quality import checked_messages, classify, quarantine_rows, valid_rows
 from logwarden.schemas import (BRUTE_FORCE_FIELDS, INJECTION_FIELDS, PORT_SCAN_FIELDS, POSITION,
                                QUARANTINE_COLUMNS, RAW_EVENTS, RULE_FIELDS, VALID_COLUMNS)
 from logwarden.session import materialize
@@ -45,10 +45,8 @@ class MessageLayers:
     def parsed_once(self) -> MessageLayers:
         """These layers over parsed rows written as a table, for jobs that build several layers.
         Only rejected rows keep their text."""
-        rows = self.classified_fields()
-        text = F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json"))
         kept = MessageLayers(self.landed, self.positions_unique)
-        kept._classified = materialize(rows.withColumn("raw_json", text), "classified")
+        kept._classified = materialize(checked_messages(self.landed), "classified")
         return kept
 
     @classmethod

@@ -18,6 +18,8 @@ log = logging.getLogger("logwarden")
 MART_TABLES = {"fct_security_alerts": ALERT_FACTS, "agg_alerts_daily": ALERTS_DAILY,
                "dim_threat_actors": THREAT_ACTORS}
 
+#: The marts, which are replaced together.
+MARTS = [("marts", name) for name in MART_TABLES]
 #: Brute-force, port-scan and injection alerts.
 AlertTables = tuple[DataFrame, DataFrame, DataFrame]
 
@@ -73,8 +75,8 @@ def refresh(lake: Lake, clean: DataFrame, stored: AlertTables, as_of=None,
             limit_minutes: int = DEFAULTS.freshness_limit_minutes) -> DataFrame:
     """Freshness, build, checks, write, report; each step runs only if all before it passed.
 
-    The marts are written once, as a staged version; the checks run on that version, and one commit
-    marker publishes the three together only when all fourteen pass. Stored marts never change on a
+    The marts are written once, as a staged version; the checks run on that version, and the three are
+    published together only when all fourteen pass. Stored marts never change on a
     failed run and readers never see a partial refresh. Of ``clean`` only the event time is read.
     """
     spark = lake.spark
@@ -96,7 +98,7 @@ def refresh(lake: Lake, clean: DataFrame, stored: AlertTables, as_of=None,
     if failing:
         return result()
 
-    lake.commit(version)
+    lake.publish(version, MARTS)
     steps.append(("write", True, sum(mart.count() for mart in staged.values())))
     found = reports.critical_alerts(staged["fct_security_alerts"], now, DEFAULTS.report_lookback)
     steps.append(("report", True, log_critical_alerts(found)))

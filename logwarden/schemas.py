@@ -53,6 +53,8 @@ VALID_COLUMNS = ["kafka_ts", "ingested_at", *EVENT_FIELDS, "event_ts"]
 CLEAN_COLUMNS = [*VALID_COLUMNS, "event_date"]
 QUARANTINE_COLUMNS = ["raw_json", "kafka_ts", "ingested_at", "rejection_reason"]
 
+PARSED_EVENTS = T.StructType([*[RAW_EVENTS[c] for c in POSITION], *[RAW_EVENTS[c] for c in PARSED_COLUMNS[:3]],
+                              *PAYLOAD.fields, *_struct(("event_ts", TS), ("rejection_reason", S)).fields])
 CLEAN_EVENTS = _struct(("kafka_ts", TS), ("ingested_at", TS),
                        *[(f.name, f.dataType) for f in PAYLOAD.fields if f.name != "ts"],
                        ("event_ts", TS), ("event_date", D))
@@ -84,6 +86,7 @@ ALERT_FEED = _struct(("detected_at", TS), ("src_ip", S), ("alert_type", S), ("se
 # Lake layout: (layer, name) of each table the stream and the batch jobs keep.
 LAKE_TABLES = {
     "raw_events": ("bronze", RAW_EVENTS),
+    "parsed_events": ("silver", PARSED_EVENTS),
     "quarantine": ("silver", QUARANTINE),
     "events": ("silver", CLEAN_EVENTS),
     "alerts_bruteforce": ("gold", ALERTS_BRUTEFORCE),

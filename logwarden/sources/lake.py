@@ -1,16 +1,11 @@
-"""The lake: tables at ``<root>/<layer>/<name>``, layers bronze (raw), silver (clean and
-quarantine) and gold (alerts), plus the marts.
+"""The lake: plain Spark tables at ``<root>/<layer>/<name>``, layers bronze (raw), silver (parsed,
+clean and quarantine) and gold (alerts), plus the marts.
 
-Three ways to write, matched to who owns a table:
+Streamed tables only ever grow: a stream appends what a table does not hold yet (``streaming/sinks.py``).
 
-* streaming appends, through Spark's file sink; readers see only the batches listed in the
-  sink's ``_spark_metadata`` log, so a half-written batch is never visible;
-* numbered batches, for a stream that looks at the table before it writes; each is written aside
-  and moved in as one folder, and a batch that is already there is not written again;
-* batch appends, for tables no stream writes;
-* replacement of one or more tables together. Each replacement is written as a new version
-  folder and becomes visible when one commit marker for the whole group is created, so readers
-  see either all old or all new tables and never a partial write.
+Tables that are replaced in full keep every replacement under a ``version``. One append to the small
+table ``published`` names the new version of all tables that belong together, so readers see either
+all old or all new ones.
 
 A table that has not been written yet reads as empty with its schema.
 """
@@ -18,20 +13,22 @@ A table that has not been written yet reads as empty with its schema.
 from __future__ import annotations
 
 import time
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = "_commits"
-_VERSION_PREFIX = "v-"
-_BATCH_PREFIX = "batch="
+PUBLISHED = T.StructType([T.StructField("name", T.StringType()), T.StructField("version", T.StringType())])
+
+#: Layer and name.
+Table = tuple[str, str]
 
 
 class Lake:
-    """A lake rooted at ``root`` (any Hadoop file system URI). Checkpoints of the streams that write
-    it lie in ``checkpoints``, or inside the lake."""
+    """A lake rooted at ``root`` (any Hadoop file system URI), its tables in ``table_format``: Parquet, or
+    another one that Spark can append to, such as Delta. Checkpoints of the streams that write it lie in
+    ``checkpoints``, or inside the lake."""
 
     def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet",
                  checkpoints: str | None = None):
@@ -40,137 +37,89 @@ class Lake:
         self.format = table_format
         self.checkpoints = (checkpoints or f"{self.root}/_checkpoints").rstrip("/")
 
-    # -- paths -----------------------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoints}/{name}"
 
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
-
-    def _exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return bool(fs.exists(hpath))
-
-    def _list_names(self, path: str) -> list[str]:
-        fs, hpath = self._fs(path)
-        if not fs.exists(hpath):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-    def is_streamed(self, layer: str, name: str) -> bool:
-        """True when a stream owns the table."""
-        return any(n == "_spark_metadata" or n.startswith(_BATCH_PREFIX)
-                   for n in self._list_names(self.path(layer, name)))
-
-    # -- versions ----------------------------------------------------------------------------
-    def _committed_versions(self) -> list[str]:
-        return sorted(self._list_names(f"{self.root}/{_COMMITS}"), reverse=True)
-
-    def _current_version(self, layer: str, name: str) -> str | None:
-        present = {n[len(_VERSION_PREFIX):] for n in self._list_names(self.path(layer, name))
-                   if n.startswith(_VERSION_PREFIX)}
-        for version in self._committed_versions():
-            if version in present:
-                return version
-        return None
-
-    # -- writes --------------------------------------------------------------------------------
-    def append(self, df: DataFrame, layer: str, name: str,
-               partition_by: Sequence[str] | None = None) -> None:
-        """Batch append to a table no stream writes."""
-        if self.is_streamed(layer, name):
-            raise ValueError(f"{layer}/{name} is written by a stream; a batch append to it would "
-                             "be invisible to readers. Write to a new folder instead.")
-        writer = laid_out(df, partition_by).write.format(self.format).mode("append")
+    def exists(self, layer: str, name: str) -> bool:
+        return path_exists(self.spark, self.path(layer, name))
+
+    # -- growing tables --------------------------------------------------------------------
+    def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        writer = df.write.format(self.format).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
 
-    def append_batch(self, df: DataFrame, layer: str, name: str, batch: int,
-                     partition_by: Sequence[str] = ()) -> None:
-        """Append a stream's numbered batch, once however often it is tried."""
-        target = f"{self.path(layer, name)}/{_BATCH_PREFIX}{batch}"
-        if self._exists(target):
-            return
-        aside = f"{self.root}/_incoming/{name}-{batch}-{uuid.uuid4().hex[:8]}"
-        df.write.format(self.format).partitionBy(*partition_by).save(aside)
-        fs, source = self._fs(aside)
-        _, destination = self._fs(target)
-        fs.mkdirs(destination.getParent())
-        if not fs.rename(source, destination):
-            raise OSError(f"could not move {aside} to {target}")
-
-    def stage(self, tables: Mapping[tuple[str, str], DataFrame],
-              partition_by: Mapping[tuple[str, str], Sequence[str]] | None = None,
+    def read_folders(self, layer: str, name: str, schema: T.StructType, column: str,
+                     values: Iterable[object]) -> DataFrame:
+        """The rows with one of ``values`` in a column that the table is partitioned by. Of a Parquet
+        table no other folder is listed or opened, however many there are."""
+        path = self.path(layer, name)
+        if self.format != "parquet":
+            return (self.spark.read.format(self.format).load(path).filter(F.col(column).isin(*values))
+                    .select(*schema.fieldNames()))
+        folders = [f for v in values if path_exists(self.spark, f := f"{path}/{column}={v}")]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+                .select(*schema.fieldNames()))
+
+    def read_stream(self, layer: str, name: str, schema: T.StructType,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+        """A growing table read as a stream, also before its first row."""
+        if self.format == "parquet":
+            fs, folder = file_system(self.spark, self.path(layer, name))
+            fs.mkdirs(folder)
+        elif not self.exists(layer, name):
+            self.append(self.spark.createDataFrame([], schema), layer, name)
+        reader = self.spark.readStream.format(self.format)
+        if self.format == "parquet":
+            reader = reader.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.load(self.path(layer, name)).select(*schema.fieldNames())
+
+    # -- replaced tables -------------------------------------------------------------------
+    def stage(self, tables: Mapping[Table, DataFrame], partition_by: Mapping[Table, Sequence[str]] | None = None,
               version: str | None = None) -> str:
-        """Write every ``(layer, name)`` table as a new version folder, not yet visible to
-        readers; returns the version for :meth:`read_staged` and :meth:`commit`. Passing the
-        ``version`` of an earlier call adds tables to that uncommitted version."""
-        version = version or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        for (layer, name), df in tables.items():
-            parts = (partition_by or {}).get((layer, name))
-            writer = laid_out(df, parts).write.format(self.format).mode("errorifexists")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.save(self._version_path(layer, name, version))
+        """Write every table as a new version that readers do not see yet; returns the version. Passing
+        that of an earlier call adds tables to it."""
+        version = version or f"v{time.time_ns():020d}"
+        for table, df in tables.items():
+            layout = (partition_by or {}).get(table, ())
+            self.append(laid_out(df, layout).withColumn("version", F.lit(version)), *table, ["version", *layout])
         return version
 
-    def commit(self, version: str) -> None:
-        """Make every table of a staged version visible at once: one marker file is created."""
-        fs, marker = self._fs(f"{self.root}/{_COMMITS}/{version}")
-        fs.create(marker, False).close()
+    def publish(self, version: str, tables: Iterable[Table]) -> None:
+        """Make these tables of a staged version current, all at once: they are one file of one append."""
+        rows = [("/".join(table), version) for table in tables]
+        self.append(self.spark.createDataFrame(rows, PUBLISHED).coalesce(1), "marts", "published")
 
-    def replace(self, tables: Mapping[tuple[str, str], DataFrame],
-                partition_by: Mapping[tuple[str, str], Sequence[str]] | None = None) -> str:
-        """Replace every ``(layer, name)`` table in ``tables`` in one commit; returns the version.
-        The commit marker is created only after all the tables are complete."""
+    def replace(self, tables: Mapping[Table, DataFrame],
+                partition_by: Mapping[Table, Sequence[str]] | None = None) -> str:
+        """Replace every table in ``tables`` together; returns the version."""
         version = self.stage(tables, partition_by)
-        self.commit(version)
+        self.publish(version, tables)
         return version
 
-    def _version_path(self, layer: str, name: str, version: str) -> str:
-        return f"{self.path(layer, name)}/{_VERSION_PREFIX}{version}"
+    def current_version(self, layer: str, name: str) -> str | None:
+        published = read_or_empty(self.spark, self.path("marts", "published"), PUBLISHED, self.format)
+        return published.filter(F.col("name") == f"{layer}/{name}").agg(F.max("version")).first()[0]
 
     def read_staged(self, layer: str, name: str, version: str, schema: T.StructType) -> DataFrame:
-        """A staged (possibly uncommitted) version of a table, for checks before committing."""
-        return (self.spark.read.format(self.format).schema(schema)
-                .load(self._version_path(layer, name, version))
-                .select(*[f.name for f in schema.fields]))
-
-    # -- reads ---------------------------------------------------------------------------------
-    def exists(self, layer: str, name: str) -> bool:
-        if self._current_version(layer, name):
-            return True
-        path = self.path(layer, name)
-        return self._exists(path) and any(not n.startswith(_VERSION_PREFIX)
-                                          for n in self._list_names(path))
+        """A version of a table, published or not."""
+        return self.read_folders(layer, name, schema, "version", [version])
 
+    # -- reads -----------------------------------------------------------------------------
     def read(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        """The committed contents of a table, or an empty frame with ``schema`` if it was never
+        """All rows of a growing table, or the current version of a replaced one; empty if it was never
         written. Other read errors propagate."""
-        version = self._current_version(layer, name)
-        path = self.path(layer, name)
-        if version:
-            path = f"{path}/{_VERSION_PREFIX}{version}"
-        elif not self.exists(layer, name):
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.format(self.format).schema(schema)
-        return reader.load(path).select(*[f.name for f in schema.fields])
-
-    def read_stream(self, layer: str, name: str, schema: T.StructType,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-        """A streamed table read as a stream of its committed batches, also before the first."""
-        fs, folder = self._fs(self.path(layer, name))
-        fs.mkdirs(folder)
-        reader = self.spark.readStream.format(self.format).schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(self.path(layer, name)).select(*[f.name for f in schema.fields])
+        if version := self.current_version(layer, name):
+            return self.read_staged(layer, name, version, schema)
+        return read_or_empty(self.spark, self.path(layer, name), schema, self.format)
 
 
 def laid_out(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
@@ -179,14 +128,24 @@ def laid_out(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
                   table_format: str = "parquet") -> DataFrame:
     """Read a table folder; a folder that does not exist yet reads as empty with ``schema``.
     Any other error, such as unreadable files, propagates."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return (spark.read.format(table_format).schema(schema).load(path)
-            .select(*[f.name for f in schema.fields]))
+    reader = spark.read.format(table_format)
+    if table_format == "parquet":
+        reader = reader.schema(schema)
+    return reader.load(path).select(*schema.fieldNames())

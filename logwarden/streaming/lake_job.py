@@ -1,15 +1,16 @@
 """The streaming security lake.
 
-One query lands the topic into ``bronze/raw_events``; five more stream from that table into
-``silver/quarantine``, ``silver/events`` and the three ``gold`` alert tables. Only the landing
-reads the broker, so each message is fetched once; the other five read the committed bronze
-batches. Every table has its own checkpoint, so each resumes on restart without duplicates or
-gaps, and stateful queries keep state only until their watermark passes.
+One query lands the topic into ``bronze/raw_events`` and one decodes each landed message into
+``silver/parsed_events``, once. Five more stream from there into ``silver/quarantine``,
+``silver/events`` and the three ``gold`` alert tables, reading only the columns they need. Every table
+has its own checkpoint, so each resumes on restart without duplicates or gaps, and stateful queries keep
+state only until their watermark passes.
 """
 
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -18,15 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.config import DEFAULTS, Settings
 from logwarden.operators import dedup, detect
-from logwarden.operators.landing import land_messages, not_yet_landed
-from logwarden.operators.parsing import parse_landed
-from logwarden.operators.quality import classify, quarantine_rows, valid_rows
+from logwarden.operators.landing import land_messages
 from logwarden.operators.publish import encode_messages
-from logwarden.schemas import (BRUTE_FORCE_FIELDS, CLEAN_EVENTS, INJECTION_FIELDS, LAKE_TABLES,
-                               PORT_SCAN_FIELDS, RAW_EVENTS, RULE_FIELDS)
+from logwarden.operators.quality import checked_messages, quarantine_rows, valid_rows
+from logwarden.schemas import CLEAN_EVENTS, LAKE_TABLES, PARSED_EVENTS, POSITION, RAW_EVENTS
 from logwarden.session import use_rocksdb_state, use_utc
 from logwarden.sources.lake import Lake
 from logwarden.sources.topic import start_publishing
+from logwarden.streaming.late_rows import LateRows
+from logwarden.streaming.sinks import appends_missing, lands_new_positions
 
 DOWNSTREAM = ("quarantine", "events", "alerts_bruteforce", "alerts_portscan", "alerts_sqli")
 STATEFUL = ("events", "alerts_bruteforce", "alerts_portscan")
@@ -34,59 +35,39 @@ STATEFUL = ("events", "alerts_bruteforce", "alerts_portscan")
 # batch without new data that moves the watermark, or the last closed windows stay unwritten.
 EMIT_ON_WATERMARK = ("alerts_bruteforce", "alerts_portscan")
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-PARTITIONS = {"events": ["event_date", "source"]}
-LAYOUT_KEYS = {"events": "event_id"}  # splits a folder of very many rows
 
 
-def downstream_frames(bronze: DataFrame, settings: Settings = DEFAULTS,
+def downstream_frames(parsed: DataFrame, settings: Settings = DEFAULTS,
                       detect_after_dedup: bool = False) -> dict[str, DataFrame]:
-    """The five tables derived from a stream (or table) of landed rows.
+    """The five tables derived from a stream (or table) of parsed messages.
 
     By default the detections read valid events before de-duplication, so a redelivered
     message counts twice. With ``detect_after_dedup`` they read the de-duplicated events
     instead: de-duplication and the windowed aggregation then run as two stateful steps under
     the event-time watermark of the de-duplication.
     """
-    def valid(fields=None):
-        return valid_rows(classify(parse_landed(bronze, keep=(), fields=fields)))
-
-    clean = dedup.clean_events_stream(valid(), settings.dedup_watermark)
-    if detect_after_dedup:
-        sources = dict.fromkeys(("bf", "ps", "sqli"), clean)
-        watermark = None
-    else:
-        # Each detection parses only the fields it reads.
-        sources = {"bf": valid(BRUTE_FORCE_FIELDS), "ps": valid(PORT_SCAN_FIELDS),
-                   "sqli": valid(INJECTION_FIELDS)}
-        watermark = settings.detection_watermark
+    valid = valid_rows(parsed)
+    clean = dedup.clean_events_stream(valid, settings.dedup_watermark)
+    events, watermark = (clean, None) if detect_after_dedup else (valid, settings.detection_watermark)
+    requests = dedup.clean_events_stream(valid_rows(parsed, keep=POSITION), settings.dedup_watermark,
+                                         keep=POSITION) if detect_after_dedup else valid_rows(parsed, keep=POSITION)
     return {
-        "quarantine": quarantine_rows(classify(parse_landed(bronze, keep=(),
-                                                            fields=RULE_FIELDS))),
+        "quarantine": quarantine_rows(parsed, keep=POSITION),
         "events": clean,
-        "alerts_bruteforce": detect.brute_force(sources["bf"], settings.brute_force_threshold,
+        "alerts_bruteforce": detect.brute_force(events, settings.brute_force_threshold,
                                                 settings.window, watermark=watermark),
-        "alerts_portscan": detect.port_scan(sources["ps"], settings.port_scan_threshold,
+        "alerts_portscan": detect.port_scan(events, settings.port_scan_threshold,
                                             settings.window, watermark=watermark),
-        "alerts_sqli": detect.sql_injection(sources["sqli"]),
+        "alerts_sqli": detect.sql_injection(requests, keep=(*POSITION, "ingested_at")),
     }
 
 
-BatchWriter = Callable[[DataFrame, int], None]
-
-
 def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = False,
                trigger_interval: str = DEFAULTS.trigger_interval,
                rows_per_file: int = DEFAULTS.rows_per_file) -> StreamingQuery:
     """Append ``df`` to its lake table as a named query with its own checkpoint."""
-    layer, _ = LAKE_TABLES[name]
-    writer = df.writeStream.queryName(name).option("checkpointLocation", lake.checkpoint(name))
-    if name == "raw_events":
-        writer = writer.foreachBatch(_lands_new_positions(lake))
-    elif name in PARTITIONS:
-        writer = writer.foreachBatch(_writes_by_size(lake, name, rows_per_file))
-    else:
-        writer = (writer.format(lake.format).outputMode("append")
-                  .option("path", lake.path(layer, name)))
+    writes = lands_new_positions(lake) if name == "raw_events" else appends_missing(lake, name, rows_per_file)
+    writer = df.writeStream.queryName(name).option("checkpointLocation", lake.checkpoint(name)).foreachBatch(writes)
     if not available_now:
         return writer.trigger(processingTime=trigger_interval).start()
     # When draining, a batch without data only evicts state for the other tables; skip it.
@@ -99,50 +80,13 @@ def start_sink(df: DataFrame, lake: Lake, name: str, *, available_now: bool = Fa
         spark.conf.set(_NO_DATA_BATCHES, before)
 
 
-def _lands_new_positions(lake: Lake) -> BatchWriter:
-    """Land every position once. A topic can repeat a stretch long after it was first sent, and
-    files can arrive in any order, so each batch is compared with the table itself; no state is
-    kept and no message is too late."""
-    layer, schema = LAKE_TABLES["raw_events"]
-
-    def land(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()  # the broker sends it once
-        try:
-            new = not_yet_landed(batch, lake.read(layer, "raw_events", schema))
-            lake.append_batch(new, layer, "raw_events", number)
-        finally:
-            batch.unpersist()
-
-    return land
-
-
-def _writes_by_size(lake: Lake, name: str, rows_per_file: int) -> BatchWriter:
-    """Write a partitioned table so that the number of files follows the rows of the trigger: rows
-    are cut into ranges of about ``rows_per_file`` along the layout, so small folders share a writer
-    and a large one gets as many as it needs."""
-    layer, _ = LAKE_TABLES[name]
-    layout = PARTITIONS[name]
-
-    def write(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()  # the state store is updated once
-        try:
-            rows = batch.count()
-            if rows:
-                ranges = batch.repartitionByRange(-(-rows // rows_per_file), *layout, LAYOUT_KEYS[name])
-                lake.append_batch(ranges, layer, name, number, layout)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 @dataclass
 class SecurityLakeJob:
-    """The six streaming queries over one lake.
+    """The streaming queries over one lake.
 
     ``source`` builds the message stream (see ``logwarden.sources.topic.read_topic_stream``).
     ``run`` keeps them going on micro-batch triggers; ``drain`` processes what is available and
-    stops, landing first so the downstream queries see all of its output.
+    stops, each step before the next, so that the later ones see all of its output.
     """
 
     spark: SparkSession
@@ -150,37 +94,38 @@ class SecurityLakeJob:
     source: Callable[[], DataFrame]
     settings: Settings = DEFAULTS
     detect_after_dedup: bool = False
-    progress: dict[str, list[dict]] = field(default_factory=dict)
-
-    def landing(self) -> DataFrame:
-        return land_messages(self.source())
+    dropped: Counter[str] = field(default_factory=Counter)
 
-    def bronze_stream(self) -> DataFrame:
-        return self.lake.read_stream("bronze", "raw_events", RAW_EVENTS,
-                                     self.settings.max_files_per_trigger)
-
-    def _start(self, name: str, df: DataFrame, available_now: bool) -> StreamingQuery:
-        return start_sink(df, self.lake, name, available_now=available_now,
+    def _start(self, name: str, available_now: bool) -> StreamingQuery:
+        return start_sink(self._frame(name), self.lake, name, available_now=available_now,
                           trigger_interval=self.settings.trigger_interval,
                           rows_per_file=self.settings.rows_per_file)
 
-    def _record(self, q: StreamingQuery) -> None:
-        self.progress.setdefault(q.name, []).extend(q.recentProgress)
-
-    def start(self, tables: tuple[str, ...] = ("raw_events", *DOWNSTREAM)) -> list[StreamingQuery]:
-        """Start the queries on micro-batch triggers; they run until stopped."""
-        use_rocksdb_state(use_utc(self.spark))
-        queries = []
-        if "raw_events" in tables:
-            queries.append(self._start("raw_events", self.landing(), False))
-        frames = downstream_frames(self.bronze_stream(), self.settings, self.detect_after_dedup)
-        queries += [self._start(n, frames[n], False) for n in DOWNSTREAM if n in tables]
-        return queries
+    def _frame(self, name: str) -> DataFrame:
+        """The stream that a table is written from."""
+        limit = self.settings.max_files_per_trigger
+        if name == "raw_events":
+            return land_messages(self.source())
+        if name == "parsed_events":
+            return checked_messages(self.lake.read_stream("bronze", "raw_events", RAW_EVENTS, limit))
+        parsed = self.lake.read_stream("silver", "parsed_events", PARSED_EVENTS, limit)
+        return downstream_frames(parsed, self.settings, self.detect_after_dedup)[name]
+
+    @staticmethod
+    def _steps(tables: tuple[str, ...]) -> list[list[str]]:
+        """The queries that fill these tables, those that read another's output after it."""
+        last = [name for name in DOWNSTREAM if name in tables]
+        return [step for step in (["raw_events"] if "raw_events" in tables else [],
+                                  ["parsed_events"] if last else [], last) if step]
 
     def run(self) -> None:
         """Run continuously; when any writer stops or fails, stop the others and re-raise."""
-        queries = self.start()
+        use_rocksdb_state(use_utc(self.spark))
+        self.spark.streams.addListener(late := LateRows())
+        queries: list[StreamingQuery] = []
         try:
+            for step in self._steps(("raw_events", *DOWNSTREAM)):
+                queries += [self._start(name, False) for name in step]
             # Only this job's writers count; the session may have run other streams.
             while all(q.isActive for q in queries):
                 time.sleep(1)
@@ -188,27 +133,29 @@ class SecurityLakeJob:
             for q in queries:
                 if q.isActive:
                     q.stop()
+            self._count(late, queries)
         for q in queries:
-            self._record(q)
             if q.exception() is not None:
                 raise q.exception()
 
     def drain(self, tables: tuple[str, ...] = ("raw_events", *DOWNSTREAM)) -> None:
-        """Process everything available now and stop: landing first, so the downstream queries
-        see all of its files, then the downstream queries."""
+        """Process everything available now and stop."""
         use_rocksdb_state(use_utc(self.spark))
-        if "raw_events" in tables:
-            q = self._start("raw_events", self.landing(), True)
-            q.awaitTermination()
-            self._record(q)
-        rest = [n for n in DOWNSTREAM if n in tables]
-        if rest:
-            frames = downstream_frames(self.bronze_stream(), self.settings,
-                                       self.detect_after_dedup)
-            started = [self._start(n, frames[n], True) for n in rest]
-            for q in started:
-                q.awaitTermination()
-                self._record(q)
+        self.spark.streams.addListener(late := LateRows())
+        queries: list[StreamingQuery] = []
+        try:
+            for step in self._steps(tables):
+                queries += (started := [self._start(name, True) for name in step])
+                for q in started:
+                    q.awaitTermination()
+        finally:
+            self._count(late, queries)
+
+    def _count(self, late: LateRows, queries: list[StreamingQuery]) -> None:
+        late.settle([q for q in queries if not q.isActive])
+        self.spark.streams.removeListener(late)
+        for q in queries:
+            self.dropped[q.name] += late.of(q)
 
     def publish(self, *, folder: str | None = None, bootstrap_servers: str | None = None,
                 topic: str | None = None, trigger_interval: str | None = None) -> StreamingQuery:
@@ -225,12 +172,5 @@ class SecurityLakeJob:
         return self.lake.read(layer, name, schema)
 
     def dropped_by_watermark(self) -> dict[str, int]:
-        """Rows each stateful query dropped as late, summed over its recorded progress."""
-        out = {}
-        for name in STATEFUL:
-            total = 0
-            for p in self.progress.get(name, []):
-                for op in p.get("stateOperators", []) or []:
-                    total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-            out[name] = total
-        return out
+        """Rows that each stateful query dropped as late, over all runs of this job."""
+        return {name: self.dropped[name] for name in STATEFUL}

@@ -1,10 +1,7 @@
-"""The lake: atomic group replacement, empty reads of missing tables, and the guard against
-batch appends into streamed tables."""
+"""The lake: tables that are replaced together, and empty reads of missing tables."""
 
 import tempfile
 
-import pytest
-
 from logwarden.schemas import QUARANTINE
 from logwarden.sources.lake import Lake, read_or_empty
 
@@ -26,17 +23,12 @@ def test_replace_switches_all_tables_together(spark):
     assert lake.read("marts", "y", a.schema).count() == 3
 
 
-def test_uncommitted_version_is_invisible(spark):
+def test_staged_version_is_invisible_until_published(spark):
     lake = Lake(spark, tempfile.mkdtemp(prefix="lake-test-"))
-    lake.replace({("marts", "x"): spark.range(2).selectExpr("id")})
-    # Data written without a commit marker, as by a run that died before committing.
-    spark.range(7).selectExpr("id").write.parquet(lake.path("marts", "x") + "/v-999999999999999-dead")
-    assert lake.read("marts", "x", spark.range(1).schema).count() == 2
-
-
-def test_batch_append_to_streamed_table_is_refused(spark):
-    root = tempfile.mkdtemp(prefix="lake-test-")
-    lake = Lake(spark, root)
-    spark.range(1).write.parquet(f"{lake.path('gold', 'alerts_sqli')}/_spark_metadata")
-    with pytest.raises(ValueError):
-        lake.append(spark.range(1), "gold", "alerts_sqli")
+    x, two, seven = ("marts", "x"), spark.range(2), spark.range(7)
+    lake.replace({x: two})
+    version = lake.stage({x: seven})
+    assert lake.read(*x, two.schema).count() == 2
+    assert lake.read_staged(*x, version, two.schema).count() == 7
+    lake.publish(version, [x])
+    assert lake.read(*x, two.schema).count() == 7

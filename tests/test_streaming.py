@@ -156,10 +156,10 @@ def test_run_works_after_a_drain_and_stops_all_writers_when_one_fails(spark):
             job.run()
         failed.append(True)
 
-    thread = threading.Thread(target=run)
+    thread = threading.Thread(target=run, daemon=True)
     thread.start()
     time.sleep(8)
-    assert thread.is_alive() and len(spark.streams.active) == 6
+    assert thread.is_alive() and len(spark.streams.active) == 7
     with open(f"{feed}/broken.parquet", "wb") as f:
         f.write(b"not a Parquet file")  # made up to fail the landing
     thread.join(90)
@@ -190,3 +190,90 @@ def test_clean_table_files_follow_the_rows_of_a_folder(spark):
     assert files(1_000_000) == {"source=web": 1, "source=auth": 1}
     skewed = files(30)
     assert skewed["source=web"] >= 8 and skewed["source=auth"] <= 2
+
+
+def test_a_new_checkpoint_on_an_old_lake_lands_what_is_missing(spark):
+    """The lake was filled in part under other checkpoints: every row is there once in the end."""
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    injections = [message(event(500 + i, http_path="/a?q=1 union select 2"), 500 + i) for i in (0, 1)]
+    first = auth_failures(12, T, "198.51.100.1", 0) + injections + [message(event(600, ts="bad"), 600)]
+    _write_batch(spark, feed, first)
+    lake_job(spark, feed, lake_root=f"{work}/lake", checkpoints=f"{work}/one").drain()
+    _write_batch(spark, feed, auth_failures(11, T + dt.timedelta(hours=1), "198.51.100.2", 700)
+                 + auth_failures(1, T + dt.timedelta(hours=3), "198.51.100.2", 800)
+                 + [message(event(900, ts="bad"), 900), message(event(901, http_path="/b union select 3"), 901)])
+    job = lake_job(spark, feed, lake_root=f"{work}/lake", checkpoints=f"{work}/two")
+    for _ in range(2):
+        job.drain()
+        counts = {name: job.table(name).count() for name in
+                  ("raw_events", "parsed_events", "quarantine", "events", "alerts_bruteforce", "alerts_sqli")}
+        assert counts == {"raw_events": 29, "parsed_events": 29, "quarantine": 2, "events": 27,
+                          "alerts_bruteforce": 2, "alerts_sqli": 3}
+    assert job.table("events").select("event_id").distinct().count() == 27
+
+
+def test_a_batch_written_in_part_is_completed(spark):
+    """What a stopped writer leaves behind is not written again when its batch is retried."""
+    from logwarden.sources.lake import Lake
+    from logwarden.streaming.sinks import appends_missing
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-test-"))
+    events = MessageLayers.from_messages(messages_df(spark, auth_failures(9, T, "198.51.100.1", 0))).clean_events()
+    appends_missing(lake, "events", 1000)(events.filter("event_id < 'e4'"), 0)
+    for _ in range(2):
+        appends_missing(lake, "events", 1000)(events, 0)
+        assert lake.read("silver", "events", events.schema).count() == 9
+
+
+def test_a_trigger_opens_only_the_folders_of_its_offsets(spark, monkeypatch):
+    from logwarden.operators.landing import land_messages
+    from logwarden.schemas import RAW_EVENTS
+    from logwarden.sources.lake import Lake
+    from logwarden.streaming import sinks
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-test-"))
+    monkeypatch.setattr(sinks, "SEGMENT_OFFSETS", 10)
+    opened = []
+    read = Lake.read_folders
+
+    def watched(self, *args):
+        found = read(self, *args)
+        opened.append({f.split("segment=")[1].split("/")[0] for f in found.inputFiles()})
+        return found
+
+    monkeypatch.setattr(Lake, "read_folders", watched)
+    land = sinks.lands_new_positions(lake)
+    for offsets in (range(0, 40), range(35, 45), range(12, 15)):
+        rows = auth_failures(len(offsets), T, "198.51.100.1", offsets[0])
+        land(land_messages(messages_df(spark, rows)), 0)
+    assert opened == [set(), {"3"}, {"1"}]
+    assert lake.read("bronze", "raw_events", RAW_EVENTS).count() == 45
+
+
+def test_late_rows_are_counted_over_every_trigger(spark):
+    """More triggers than a query remembers: each drops one row."""
+    import time
+
+    from logwarden.streaming.late_rows import LateRows
+
+    spark.streams.addListener(late := LateRows())
+    remembered = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    try:
+        for k in range(7):
+            time_ = T + dt.timedelta(hours=1 if k == 0 else 0)
+            spark.createDataFrame([(k, time_)], "k long, t timestamp").coalesce(1).write.mode("append").parquet(f"{work}/in")
+            time.sleep(0.01)
+        rows = (spark.readStream.schema("k long, t timestamp").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+                .withWatermark("t", "1 minute").dropDuplicatesWithinWatermark(["k"]))
+        query = (rows.writeStream.format("noop").option("checkpointLocation", f"{work}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        late.settle([query])
+    finally:
+        spark.streams.removeListener(late)
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", remembered)
+    # The first late row comes before the watermark has moved.
+    assert len(query.recentProgress) <= 2 and late.of(query) == 5
