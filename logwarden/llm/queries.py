@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import (compression_quality, fertility, licenses, mixing, near_copies, packing,
+from logwarden.llm import (compression_quality, fertility, filter_audit, licenses, mixing, near_copies, packing,
                            repeated_text, surrogates, url_rules, vector_index)
+from logwarden.llm.subset import unused
 
 #: The rules that judge_urls applies.
 URL_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -88,3 +89,32 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = surrogates.pseudonymise(read(spark, root, "documents"), os.environ.get(SURROGATE_KEY, "surrogates"))
     return docs.select("doc_id", "replaced.text", "replaced.n_entities")
+
+
+def copies_of_earlier(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows with ``copied``: whether a row with a smaller key has the same text. A null text is empty; a
+    row without a key is no copy. Only one row of each text is looked up, by its key, however many there are."""
+    first, same = unused(docs, "first_key"), unused(docs, "same_text")
+    hashed = docs.withColumn(same, F.sha2(F.coalesce(text, F.lit("")), 256))
+    firsts = hashed.groupBy(same).agg(F.min(key).alias(first))
+    found = hashed.join(firsts.withColumnRenamed(same, f"{same}_"),
+                        (F.col(key) == F.col(first)) & (F.col(same) == F.col(f"{same}_")), "left")
+    return found.select(*docs.columns, (F.col(first).isNull() & F.col(key).isNotNull()).alias("copied"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Five common filters by language: A too short, B repetitive, C many capitals, D symbols, E copies."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, "[ \\x09-\\x0D]+"), lambda w: w != "")
+    measured = read(spark, root, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), "text", words.alias("words")).select(
+        "doc_id", "part", "text", F.size("words").alias("n"), F.size(F.array_distinct("words")).alias("n_distinct"),
+        F.length(F.regexp_replace(text, "[^A-Z]+", "")).alias("capitals"), F.length(text).alias("n_chars"),
+        text.rlike("[#$%&*|]").alias("symbols"))
+    docs = copies_of_earlier(measured)
+    labels = read(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    fails = {"A": F.col("n") < 100, "B": 100 * F.col("n_distinct") < 80 * F.col("n"),
+             "C": 100 * F.col("capitals") > 10 * F.col("n_chars"), "D": F.col("symbols"), "E": F.col("copied")}
+    return filter_audit.audit(docs.drop("text").join(labels, "doc_id", "left"), "part", fails,
+                              {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
