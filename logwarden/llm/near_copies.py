@@ -36,6 +36,8 @@ FOLLOWERS = 200
 #: The likest partners of a document in one bucket that are confirmed on full sets first, if a document
 #: is not linked with them by way of others.
 PARTNERS = 3
+#: Rows of sorted buckets that are paired at once.
+PAIRED_ROWS = 50_000
 #: Shingles of the documents that are compared at once, all with all.
 BLOCK_SHINGLES = 500_000
 _EMPTY = U64(2**64 - 1)
@@ -145,21 +147,27 @@ def _pairs(band: np.ndarray, key: np.ndarray, n: np.ndarray, signs: np.ndarray,
         fit = estimate >= least_estimate(least)
         return a[fit], b[fit], estimate[fit]
 
+    # Only the likest partners of each row are held while all are looked at.
+    score, partner = np.full((len(band), PARTNERS), -np.inf), np.zeros((len(band), PARTNERS), np.int64)
+
+    def offer(a: np.ndarray, b: np.ndarray, estimate: np.ndarray) -> None:
+        for place in range(PARTNERS):
+            held, other = score[a, place], partner[a, place]
+            better = estimate > held
+            score[a, place], partner[a, place] = np.where(better, estimate, held), np.where(better, b, other)
+            estimate, b = np.where(better, held, estimate), np.where(better, other, b)
+
     rows = np.flatnonzero(sizes[bucket] > 1)
-    first, found = likely(hub[rows], rows), []
+    first = likely(hub[rows], rows)
     for step in range(1, FOLLOWERS + 1):
         rows = rows[rows + step < end[rows]]
         if not len(rows):
             break
-        found.append(likely(rows, rows + step))
-    a, b, estimate = map(np.concatenate, zip(*found, strict=True)) if found else first
-    a, b, estimate = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([estimate, estimate])
-    order = np.lexsort((-estimate, a))
-    a, b = a[order], b[order]
-    starts = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]])[: len(a)])
-    place = np.arange(len(a)) - np.repeat(starts, np.diff(np.append(starts, len(a))))
-    best = place < PARTNERS
-    x, y = np.concatenate([first[0], a[best]]), np.concatenate([first[1], b[best]])
+        a, b, estimate = likely(rows, rows + step)
+        offer(a, b, estimate)
+        offer(b, a, estimate)
+    a, place = np.nonzero(score > -np.inf)
+    x, y = np.concatenate([first[0], a]), np.concatenate([first[1], partner[a, place]])
     to_hub = np.arange(len(x)) < len(first[0])
     return pa.record_batch({"a": np.minimum(key[x], key[y]), "b": np.maximum(key[x], key[y]), "to_hub": to_hub})
 
@@ -175,7 +183,7 @@ def _candidates(described: DataFrame, rows: int, least: int) -> DataFrame:
         kept: list[pa.RecordBatch] = []
         for batch in batches:
             kept.append(batch)
-            if sum(b.num_rows for b in kept) >= 200_000:
+            if sum(b.num_rows for b in kept) >= PAIRED_ROWS:
                 table = pa.Table.from_batches(kept).combine_chunks()
                 band = table["band"].to_numpy()
                 # The last bucket may go on; of a very large one, the end is compared again.

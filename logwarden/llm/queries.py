@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import (compression_quality, fertility, filter_audit, licenses, mixing, near_copies, packing,
-                           repeated_text, surrogates, url_rules, vector_index)
+from logwarden.llm import (compression_quality, fertility, filter_audit, licenses, main_text, mixing, near_copies,
+                           packing, repeated_text, surrogates, url_rules, vector_index)
 from logwarden.llm.subset import unused
 
 #: The rules that judge_urls applies.
@@ -118,3 +118,8 @@ def audit_filters(spark: SparkSession, root: str) -> DataFrame:
              "C": 100 * F.col("capitals") > 10 * F.col("n_chars"), "D": F.col("symbols"), "E": F.col("copied")}
     return filter_audit.audit(docs.drop("text").join(labels, "doc_id", "left"), "part", fails,
                               {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    found = main_text.extract(read(spark, root, "pages").select("page_id", "url", "html"), main_text.fit(spark))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

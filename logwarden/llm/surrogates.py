@@ -24,8 +24,13 @@ ALPHABETS = (
     "àáâãäåæèéêëìíîïòóôõöøùúûü", "çñßý", "ÀÁÂÃÄÅÆÈÉÊËÌÍÎÏÒÓÔÕÖØÙÚÛÜ", "ÇÑÝ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩЪЬ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    "ąćčďęěğłńňőřśşšťůűźżž", "ĄĆČĎĘĚĞŁŃŇŐŘŚŞŠŤŮŰŹŻŽ",
+    # Chinese characters, Korean syllables, Japanese syllables, Hebrew and Arabic letters
+    *["".join(map(chr, range(first, behind))) for first, behind in (
+        (0x4E00, 0x9FA6), (0xAC00, 0xD7A4), (0x3041, 0x3097), (0x30A1, 0x30FB), (0x5D0, 0x5EB), (0x627, 0x63B))],
 )
 _ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
+_PLACE = {c: k for a in ALPHABETS for k, c in enumerate(a)}
 _HEX = dict.fromkeys("0123456789abcdef", "0123456789abcdef")
 
 #: Common given names by script and gender; one of a list is replaced by another of the same list.
@@ -42,13 +47,22 @@ _LIST_OF = {name: names for names in GIVEN_NAMES for name in names}
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme",
           "Señor", "Señora", "Sr", "Sra", "господин", "госпожа", "Господин", "Госпожа")
 
+#: International calling codes of one and two digits; all others have three.
+CALLING_CODES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48",
+                 "49", "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84",
+                 "86", "90", "91", "92", "93", "94", "95", "98")
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁΑ-Ω][a-zß-öø-ÿа-яёα-ω]+"
 #: Each kind's pattern. Emails hold an @ and the others a digit; texts without them are passed over.
 PATTERNS = {
-    "email": re.compile(r"[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)*\.[^\W\d_]{2,}"),
+    "email": re.compile(r"(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)*\.[^\W\d_]{2,}"),
     "secret": re.compile(r"(?<![^\W_])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![^\W_])|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"),
     "ip": re.compile(rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
+    "ipv6": re.compile(r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|"
+                       r"(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"),
+    "iban": re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    "ssn": re.compile(r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"),
     "phone": re.compile("|".join((
         # With a country code; the area code may be a single digit.
         r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d(?:[ .-]\d{2,4}){2,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\d)",
@@ -73,7 +87,8 @@ def _number(text: str, alphabets: dict[str, str]) -> tuple[int, int]:
     for c in text:
         if c in alphabets:
             letters = alphabets[c]
-            value, size = value * len(letters) + letters.index(c), size * len(letters)
+            place = _PLACE[c] if letters is _ALPHABET_OF[c] else letters.index(c)
+            value, size = value * len(letters) + place, size * len(letters)
     return value, size
 
 
@@ -108,7 +123,7 @@ def _shuffled(value: int, size: int, key: bytes, tweak: str, back: bool) -> int:
 
 def surrogate(value: str, kind: str, key: bytes, says: Callable[[str], object] = lambda _: None) -> str:
     """The next value of the same format in a keyed cycle through all of them on which says agrees."""
-    alphabets = _HEX if kind == "secret" and value == value.lower() else _ALPHABET_OF
+    alphabets = _HEX if kind == "ipv6" or kind == "secret" and value == value.lower() else _ALPHABET_OF
     form = kind + "".join(alphabets[c][0] if c in alphabets else c for c in value)
     number, size = _number(value, alphabets)
     if size < 2:
@@ -121,6 +136,11 @@ def surrogate(value: str, kind: str, key: bytes, says: Callable[[str], object] =
             return found
 
 
+def _iban_rest(account: str) -> int:
+    """1 for a valid bank account number."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
 def _luhn(card: str) -> bool:
     digits = [int(c) for c in reversed(card) if c.isdigit()]
     return sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
@@ -147,15 +167,22 @@ def replacement(value: str, kind: str, key: bytes) -> str:
         digits = re.sub(r"\D", "", value)
         new = iter(surrogate(digits, kind, key, _luhn))
         return re.sub(r"\d", lambda _: next(new), value)
+    if kind == "iban":
+        account = value.replace(" ", "")
+        bare = f"{account[:2]}00{surrogate(account[4:], kind + account[:2], key)}"
+        new = iter(f"{bare[:2]}{98 - _iban_rest(bare):02}{bare[4:]}")
+        return re.sub("[A-Z0-9]", lambda _: next(new), value)
     if kind == "phone":
         digits = re.sub(r"\D", "", value)
-        country = len(re.match(r"\+?(\d*)", value)[1]) if value[0] == "+" and not value[1:].isdigit() else 0
+        country = next((len(c) for c in CALLING_CODES if digits.startswith(c)), 3) if value[0] == "+" else 0
         new = iter(digits[:country] + surrogate(digits[country:], kind + digits[:country], key,
                                                   lambda d: (d[:1] == "0", d[:2] == "00")))  # trunk prefixes stay
         return re.sub(r"\d", lambda _: next(new), value)
     low = value.lower()
     stem, dot, ending = low.rpartition(".") if kind == "email" else (low, "", "")
     new = surrogate(stem, kind, key) + dot + ending
+    if new == low:  # letters of no known alphabet
+        new = hashlib.sha256(key + low.encode()).hexdigest()[:16] + (f"@example{dot}{ending}" if kind == "email" else "")
     return "".join(n.upper() if v.isupper() and len(n.upper()) == 1 else n for v, n in zip(value, new, strict=True)) \
         if len(new) == len(value) else new
 
@@ -164,7 +191,8 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of what is detected, in order; of two that overlap, the first or longer."""
     digits = re.search("[0-9]", text)
     found = [(m.start(), m.end(), kind) for kind, pattern in PATTERNS.items()
-             if ("@" in text if kind == "email" else digits) for m in pattern.finditer(text)]
+             if ("@" in text if kind == "email" else digits) for m in pattern.finditer(text)
+             if kind != "iban" or _iban_rest(m[0].replace(" ", "")) == 1]
     names = {word for m in _NAMED.finditer(text) for word in re.split("[ -]", m[1] or m[2])}
     if names:  # later mentions may lack the title
         found += [(m.start(), m.end(), "name")

@@ -1,11 +1,14 @@
 """Corpus operators on small made-up rows, against brute-force versions of what they compute."""
 
+import time
+import tracemalloc
 import hashlib
 import os
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +208,33 @@ def test_surrogates_are_a_permutation():
 def test_repeated_text_on_the_tables(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")
     assert repeated_text.removed(docs).count() == docs.count()
+
+
+def test_pairing_a_large_bucket_takes_little_memory():
+    rows = near_copies.PAIRED_ROWS
+    signs = np.random.default_rng(1).integers(0, 2, (rows, 4)).astype(np.uint64)  # all alike but for a few places
+    tracemalloc.start()
+    pairs = near_copies._pairs(np.zeros(rows, int), np.arange(rows), np.full(rows, 100), signs, 80)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 100 << 20 and {*pairs["a"].to_pylist(), *pairs["b"].to_pylist()} == set(range(rows))
+
+
+def test_personal_data_in_any_script_and_form():
+    """All addresses and numbers are made up; the bank account has valid check digits."""
+    key = b"test"
+    texts = ["张伟@例子.com", "łś@żź.pl", "2001:db8::8a2e:370:7334", "123-45-6789", "DE89 3704 0044 0532 0130 00", "+493012345678",
+             "ab@x.org", "+1 212 555 0147"]
+    replaced = [surrogates.replace_entities(f"At {t} now", key) for t in texts]
+    assert all(n == 1 and t not in new for t, (new, n) in zip(texts, replaced))
+    assert len({new for new, _ in replaced}) == len(texts)
+    assert replaced[5][0].startswith("At +49") and replaced[7][0].startswith("At +1 ")
+    account = replaced[4][0][3:-4].replace(" ", "")
+    assert account.startswith("DE") and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_personal_data_in_very_long_texts():
+    for text in ("a" * 1_000_000 + " @ b", "a.b-" * 250_000 + "@", "7" * 1_000_000, "1:" * 300_000, "Anna " * 200_000):
+        began = time.process_time()
+        surrogates.entities(text)
+        assert time.process_time() - began < 3
