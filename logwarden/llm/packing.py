@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from logwarden.llm.tokens import BYTE_BPE, TokenMemory, byte_bpe, remembered, tokenizer_path
+from logwarden.llm.tokens import BYTE_BPE, TokenMemory, byte_bpe, forget, remembered, tokenizer_path
 from logwarden.llm.words import slices, words_of
 
 #: Bytes of text whose documents are packed together, some hundred sequences.
@@ -85,5 +85,6 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = 1024, ke
                     "ids_crc32": np.array(crc, np.int64), "doc_tokens": lengths[document],
                     "sequence_id": sequence + at, "offset": offset, "sequence_cost": costs[at]})
                 sequence += len(costs)
+        forget()
 
     return docs.select(docs[key].cast("long"), docs[text]).mapInArrow(packed, PIECE_SCHEMA)

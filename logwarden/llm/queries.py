@@ -23,8 +23,14 @@ SURROGATE_KEY = "SURROGATE_KEY"
 BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
 
 
+#: Python workers live on from task to task. With these settings they return the memory of large arrays at once.
+WORKER_MEMORY = {"MALLOC_MMAP_THRESHOLD_": "262144", "MALLOC_TRIM_THRESHOLD_": "262144", "MALLOC_ARENA_MAX": "2",
+                 "ARROW_DEFAULT_MEMORY_POOL": "system"}
+
+
 def prepare(spark: SparkSession) -> None:
-    """Let Python workers find this package, whatever started them, and take small batches."""
+    """Let Python workers find this package, whatever started them, take small batches and give memory back."""
+    spark.sparkContext.environment.update(WORKER_MEMORY)
     here = str(Path(__file__).resolve().parents[2])
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if here not in paths:

@@ -154,7 +154,7 @@ def _name_word(word: str, key: bytes) -> str:
     return surrogate(word[:-1], "name", key, lambda w: w + word[-1] in _LIST_OF) + word[-1]
 
 
-@lru_cache(100_000)
+@lru_cache(20_000)
 def replacement(value: str, kind: str, key: bytes) -> str:
     """The surrogate of one value; capital letters don't make another value of it."""
     if kind == "name":

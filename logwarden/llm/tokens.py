@@ -164,3 +164,8 @@ def remembered(kind: str, path: str, make: Callable[[str], TokenMemory]) -> Toke
     if (kind, path) not in _memories:
         _memories[kind, path] = make(path)
     return _memories[kind, path]
+
+
+def forget() -> None:
+    """Give back what this Python worker remembers; stages that come later may need the memory."""
+    _memories.clear()
