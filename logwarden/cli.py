@@ -65,6 +65,7 @@ BATCH_JOBS = {
     "alert_incidents": batch.alert_incidents_job,
     "attack_targets": batch.attack_targets_job,
     "threshold_tuning": batch.threshold_tuning_job,
+    "unique_ips_over_time": batch.unique_ips_over_time_job,
 }
 
 

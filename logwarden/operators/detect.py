@@ -71,13 +71,13 @@ def port_scan(events: DataFrame, threshold: int = 20, window: str = "1 minute",
     """Distinct destination ports per minute and IP over allowed and denied flows; an alert at
     ``threshold`` or more, ``high`` at twice it.
 
-    ``exact=False`` decides on Spark's HyperLogLog++ estimate (5% relative standard deviation),
+    ``exact=False`` decides on Spark's HyperLogLog++ estimate (2% relative standard deviation),
     which is deterministic for the same input. The exact count is a distinct set, bounded by
     the 65,536 possible ports per group, so it also works on streams.
     """
     rows = _slice(events, F.col("source") == "firewall", distinct_on, watermark)
     ports = (F.size(F.collect_set("dst_port")) if exact
-             else F.approx_count_distinct("dst_port", 0.05))
+             else F.approx_count_distinct("dst_port", 0.02))
     found = windowed_threshold(rows, metric="distinct_ports", threshold=threshold,
                                window=window, metrics={
                                    "distinct_ports": ports.cast("long"),

@@ -36,9 +36,10 @@ def classify(parsed: DataFrame, rules: Sequence[Rule] = QUALITY_RULES) -> DataFr
     return parsed.withColumn("rejection_reason", rejection_reason(rules))
 
 
-def checked_messages(landed: DataFrame) -> DataFrame:
-    """Landed messages decoded and classified, with their position. Only rejected ones keep their text."""
-    rows = classify(parse_landed(landed))
+def checked_messages(landed: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Landed messages decoded (all fields, or only some) and classified, with their position. Only rejected
+    ones keep their text."""
+    rows = classify(parse_landed(landed, fields=fields))
     return rows.withColumn("raw_json", F.when(F.col("rejection_reason").isNotNull(), F.col("raw_json")))
 
 

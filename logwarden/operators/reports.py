@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.config import VALID_SOURCES
-from logwarden.functions.times import hour_floor, minute_floor
+from logwarden.functions.times import hour_floor, minute_floor, utc_date
 
 _MICROS = 1_000_000.0
 
@@ -129,3 +129,24 @@ def landing_progress(raw: DataFrame) -> DataFrame:
     gaps = F.col("last_offset") - F.col("first_offset") + F.lit(1) - F.col("messages")
     return grouped.select("topic", "partition", "messages", "first_offset", "last_offset",
                           gaps.alias("missing_offsets"), "latest_kafka_ts")
+
+
+#: Binary logarithm of the size of a source-IP summary; 12 gives a standard error below 2%.
+SUMMARY_SIZE = 12
+
+
+def source_ip_summaries(clean: DataFrame) -> DataFrame:
+    """Per minute and log source, the events and a small sketch of the distinct source IPs."""
+    return (clean.groupBy(minute_floor(F.col("event_ts")).alias("minute"), "source")
+            .agg(F.count(F.lit(1)).alias("events"), F.hll_sketch_agg("src_ip", F.lit(SUMMARY_SIZE)).alias("ips")))
+
+
+def unique_ips_over_time(summaries: DataFrame) -> DataFrame:
+    """Events and estimated distinct source IPs per hour, day and whole history, for each log source and for
+    ``any``, from minute summaries. An address seen in several minutes or sources counts once."""
+    spans = {"hour": hour_floor(F.col("minute")), "day": utc_date(F.col("minute")).cast("timestamp"),
+             "all": F.lit(None).cast("timestamp")}
+    groups = F.array(*[F.struct(F.lit(span).alias("span"), start.alias("span_start"), source.alias("source"))
+                       for span, start in spans.items() for source in (F.col("source"), F.lit("any"))])
+    return (summaries.select("events", "ips", F.inline(groups)).groupBy("span", "span_start", "source")
+            .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("ips")).alias("unique_source_ips")))

@@ -232,7 +232,7 @@ def quality_checks_job(spark: SparkSession, root: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------------------------
 def overview_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Headline counts; every input that does not exist yet counts as empty."""
-    lay = layers(spark, root, missing_ok=True)
+    lay = layers(spark, root, missing_ok=True).parsed_once(RULE_FIELDS)
     return reports.overview_counts(lay.clean_events(RULE_FIELDS), lay.quarantine(),
                                    stored_feed(spark, root))
 
@@ -254,6 +254,12 @@ def alerts_by_severity_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.count_by(stored_feed(spark, root), "severity")
 
 
+def unique_ips_over_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Minute summaries are kept as a table, and every longer span is answered from it alone."""
+    minutes = reports.source_ip_summaries(layers(spark, root).clean_events(RULE_FIELDS))
+    return reports.unique_ips_over_time(materialize(minutes, "source_ip_summaries"))
+
+
 def volume_by_minute_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.volume_by_minute(layers(spark, root).clean_events(RULE_FIELDS))
 
@@ -286,7 +292,7 @@ def freshness_job(spark: SparkSession, root: str, as_of=None,
 # -- investigation ----------------------------------------------------------------------------
 def compromised_logins_job(spark: SparkSession, root: str,
                            threshold: int = DEFAULTS.brute_force_threshold) -> DataFrame:
-    lay = layers(spark, root)
+    lay = layers(spark, root).parsed_once((*BRUTE_FORCE_FIELDS, "host"))
     failures = lay.one_per_position(lay.valid_with_positions(BRUTE_FORCE_FIELDS).filter(
         (F.col("source") == "auth") & (F.col("outcome") == "failure")))
     clean = lay.clean_events((*BRUTE_FORCE_FIELDS, "host"))

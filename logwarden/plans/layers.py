@@ -42,11 +42,11 @@ class MessageLayers:
         self.positions_unique = positions_unique
         self._classified: DataFrame | None = None
 
-    def parsed_once(self) -> MessageLayers:
-        """These layers over parsed rows written as a table, for jobs that build several layers.
-        Only rejected rows keep their text."""
+    def parsed_once(self, fields: tuple[str, ...] | None = None) -> MessageLayers:
+        """These layers over parsed rows written as a table, for jobs that build several layers; with
+        ``fields``, only those and the rule fields. Only rejected rows keep their text."""
         kept = MessageLayers(self.landed, self.positions_unique)
-        kept._classified = materialize(checked_messages(self.landed), "classified")
+        kept._classified = materialize(checked_messages(self.landed, fields), "classified")
         return kept
 
     @classmethod

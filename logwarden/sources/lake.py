@@ -67,6 +67,18 @@ class Lake:
         return (self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
                 .select(*schema.fieldNames()))
 
+    def newest_folder(self, layer: str, name: str, schema: T.StructType, column: str) -> DataFrame:
+        """The rows with the greatest value in a column that the table is partitioned by, which is found from
+        the names of a Parquet table's folders before any data is read."""
+        path = self.path(layer, name)
+        if self.format != "parquet" or self.current_version(layer, name) or not self.exists(layer, name):
+            table = self.read(layer, name, schema)
+            return table.filter(F.col(column) == table.agg(F.max(column)).first()[0])
+        fs, folder = file_system(self.spark, path)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        values = [n.split("=", 1)[1] for n in names if n.startswith(f"{column}=") and not n.endswith("__")]
+        return self.read_folders(layer, name, schema, column, [max(values)] if values else [])
+
     def read_stream(self, layer: str, name: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
         """A growing table read as a stream, also before its first row."""
@@ -109,6 +121,23 @@ class Lake:
         published = read_or_empty(self.spark, self.path("marts", "published"), PUBLISHED, self.format)
         return published.filter(F.col("name") == f"{layer}/{name}").agg(F.max("version")).first()[0]
 
+    def _only_staged(self, layer: str, name: str) -> bool:
+        """Whether a table without a current version has versions that were never published."""
+        if not self.exists(layer, name):
+            return False
+        if self.format != "parquet":
+            return "version" in self.spark.read.format(self.format).load(self.path(layer, name)).columns
+        fs, folder = file_system(self.spark, self.path(layer, name))
+        return any(status.getPath().getName().startswith("version=") for status in fs.listStatus(folder))
+
+    def create_view(self, layer: str, name: str, schema: T.StructType) -> None:
+        """A SQL view ``name`` of a replaced table. Every query of it finds the version that is current then."""
+        columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
+        published = f"{self.format}.`{self.path('marts', 'published')}`"
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} "
+                       f"FROM {self.format}.`{self.path(layer, name)}` WHERE version = "
+                       f"(SELECT max(version) FROM {published} WHERE name = '{layer}/{name}')")
+
     def read_staged(self, layer: str, name: str, version: str, schema: T.StructType) -> DataFrame:
         """A version of a table, published or not."""
         return self.read_folders(layer, name, schema, "version", [version])
@@ -119,6 +148,8 @@ class Lake:
         written. Other read errors propagate."""
         if version := self.current_version(layer, name):
             return self.read_staged(layer, name, version, schema)
+        if self._only_staged(layer, name):
+            return self.spark.createDataFrame([], schema)
         return read_or_empty(self.spark, self.path(layer, name), schema, self.format)
 
 

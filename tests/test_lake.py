@@ -32,3 +32,16 @@ def test_staged_version_is_invisible_until_published(spark):
     assert lake.read_staged(*x, version, two.schema).count() == 7
     lake.publish(version, [x])
     assert lake.read(*x, two.schema).count() == 7
+    lake.stage({("marts", "y"): two})  # and no version of it is ever published
+    assert lake.read("marts", "y", two.schema).count() == 0
+
+
+def test_views_follow_the_current_versions(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-test-"))
+    names = ("seen_x", "seen_y")
+    for size in (2, 5):
+        lake.replace({("marts", name): spark.range(size) for name in names})
+        if size == 2:
+            for name in names:
+                lake.create_view("marts", name, spark.range(1).schema)
+        assert [spark.table(name).count() for name in names] == [size, size]
