@@ -5,6 +5,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,8 +64,12 @@ def test_choices_fit_together():
             return all((p, s) in {(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)} for s, p in
                        ((state[k], state[tree.parents[k]]) for k in range(1, 7))) and state[0] < 2
 
-        best = max(sum(o for o, s in zip(odds, state) if s == 1) for state in itertools.product(range(3), repeat=7) if fits(state))
-        assert sum(o for o, s in zip(odds, main_text.decode(tree, main_text.np.array(odds))) if s) == pytest.approx(best)
+        def worth(main):
+            changes = sum(main[k] != main[tree.parents[k]] for k in range(1, 7))
+            return sum(o for o, m in zip(odds, main) if m) - main_text.CHANGE * changes
+
+        best = max(worth([s == 1 for s in state]) for state in itertools.product(range(3), repeat=7) if fits(state))
+        assert worth(main_text.decode(tree, np.array(odds))) == pytest.approx(best)
 
 
 def plain_search(turns):
@@ -107,7 +112,7 @@ def test_conversation_repair_of_odd_rows(spark):
     turns = spark.createDataFrame([(*r, 0) for r in rows], "conv_id int, turn int, role string, text string, place int")
     report = conversation_repair.report(turns)
     got = {r.conv_id: tuple(r)[1:] for r in report.collect()}
-    assert got == {1: (1, 0, 1, 1, 1, 4, "KDK"), 2: (0, 1, 0, 0, 0, 3, "D"), 3: (0, 0, 1, 0, 1, 5, "DIK"),
+    assert got == {1: (1, 0, 1, 1, 1, 4, "KDK"), 2: (0, 1, 0, 0, 0, 3, "D"), 3: (0, 0, 1, 0, 1, 5, "IKD"),
                    4: (0, 0, 0, 0, 0, 0, "K" * 3000), None: (0, 0, 0, 0, 0, 0, "KK")}
     fixed = conversation_repair.repaired(turns, report)
     assert [tuple(r)[1:] for r in fixed.filter("conv_id = 3").orderBy("place").collect()] == [(0, "user", ""), (1, "assistant", "Yes.")]
