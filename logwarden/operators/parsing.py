@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,15 @@ from logwarden.schemas import PARSED_COLUMNS, POSITION, payload_subset
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def whole_object(text: Column, sql_type: str) -> Column:
+    """``text`` decoded as ``sql_type`` (a map with text values), or null if it is not one JSON object; see
+    :func:`parse_landed` for how what stands behind the object is noticed."""
+    end = F.xxhash64(text).cast("string")
+    decoded = F.from_json(F.concat(F.lit("["), text, F.lit(',{"event_id":"'), end, F.lit('"}]')),
+                          f"array<{sql_type}>", STRICT_JSON)
+    return F.when((F.size(decoded) == 2) & (F.get(decoded, F.lit(1))["event_id"] == end), decoded[0])
+
+
 def parse_landed(landed: DataFrame, keep: tuple[str, ...] = tuple(POSITION),
                  fields: tuple[str, ...] | None = None) -> DataFrame:
     """Decode ``raw_json`` and read the event time.

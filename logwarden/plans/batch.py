@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.config import DEFAULTS
-from logwarden.operators import alerts, checks, detect, investigate, publish, reports
+from logwarden.operators import (alerts, checks, dedup, detect, investigate, publish, recovery, reports,
+                                 stream_health)
+from logwarden.operators.landing import land_messages
+from logwarden.operators.quality import quarantine_rows
 from logwarden.plans import marts
 from logwarden.plans.layers import MessageLayers
 from logwarden.plans.marts import MART_TABLES
-from logwarden.plans.streamed_lake import CLEAN_LAYOUT, rebuild
+from logwarden.plans.streamed_lake import CLEAN_LAYOUT, day_counts, rebuild
 from logwarden.schemas import (ALERTS_BRUTEFORCE, ALERTS_PORTSCAN, ALERTS_SQLI, BRUTE_FORCE_FIELDS,
-                               CLEAN_EVENTS, INJECTION_FIELDS, PORT_SCAN_FIELDS, QUARANTINE, RAW_EVENTS,
+                               CLEAN_EVENTS, INJECTION_FIELDS, PORT_SCAN_FIELDS, POSITION, QUARANTINE, RAW_EVENTS,
                                RULE_FIELDS)
 from logwarden.session import materialize, new_run_dir, use_utc
 from logwarden.sources.lake import Lake, read_or_empty
@@ -290,15 +293,51 @@ def freshness_job(spark: SparkSession, root: str, as_of=None,
 
 
 # -- investigation ----------------------------------------------------------------------------
-def compromised_logins_job(spark: SparkSession, root: str,
-                           threshold: int = DEFAULTS.brute_force_threshold) -> DataFrame:
-    lay = layers(spark, root).parsed_once((*BRUTE_FORCE_FIELDS, "host"))
+LOGIN_FIELDS = (*BRUTE_FORCE_FIELDS, "host")
+
+
+def archive(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return read_or_empty(spark, table_path(root, "landed_messages"), RAW_EVENTS)
+
+
+def _compromised(lay: MessageLayers, clean: DataFrame, threshold: int) -> DataFrame:
     failures = lay.one_per_position(lay.valid_with_positions(BRUTE_FORCE_FIELDS).filter(
         (F.col("source") == "auth") & (F.col("outcome") == "failure")))
-    clean = lay.clean_events((*BRUTE_FORCE_FIELDS, "host"))
     return investigate.compromised_logins(clean, failures, threshold)
 
 
+def compromised_logins_job(spark: SparkSession, root: str,
+                           threshold: int = DEFAULTS.brute_force_threshold) -> DataFrame:
+    lay = layers(spark, root).parsed_once(LOGIN_FIELDS)
+    return _compromised(lay, lay.clean_events(LOGIN_FIELDS), threshold)
+
+
+def compromised_account_access_job(spark: SparkSession, root: str,
+                                   threshold: int = DEFAULTS.brute_force_threshold) -> DataFrame:
+    lay = layers(spark, root).parsed_once(LOGIN_FIELDS)
+    logins = materialize(investigate.successful_logins(lay.clean_events(LOGIN_FIELDS)), "logins")
+    compromised = materialize(_compromised(lay, logins, threshold), "compromised_logins")
+    return investigate.compromised_account_access(logins, compromised)
+
+
+def new_host_logins_job(spark: SparkSession, root: str) -> DataFrame:
+    """The topic's logins against those of the landed archive, which holds the period before."""
+    return investigate.new_host_logins(
+        layers(spark, root).clean_events(LOGIN_FIELDS),
+        MessageLayers.from_archive(archive(spark, root)).clean_events(LOGIN_FIELDS))
+
+
+def returning_attackers_job(spark: SparkSession, root: str) -> DataFrame:
+    return investigate.returning_attackers(layers(spark, root).clean_events((*RULE_FIELDS, "host")),
+                                           alerts.threat_actors(stored_facts(spark, root)))
+
+
+def slow_port_scans_job(spark: SparkSession, root: str,
+                        threshold: int = DEFAULTS.port_scan_threshold) -> DataFrame:
+    return investigate.slow_port_scans(layers(spark, root).clean_events(PORT_SCAN_FIELDS), threshold)
+
+
 def alert_incidents_job(spark: SparkSession, root: str) -> DataFrame:
     return investigate.alert_incidents(stored_facts(spark, root))
 
@@ -315,14 +354,39 @@ def threshold_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     return investigate.threshold_tuning(lay.one_per_position(rows))
 
 
+# -- health of the stream ---------------------------------------------------------------------
+def longest_silences_job(spark: SparkSession, root: str) -> DataFrame:
+    clean = layers(spark, root).clean_events((*RULE_FIELDS, "host"))
+    return stream_health.longest_silences(materialize(clean.select("host", "kafka_ts"), "arrivals"))
+
+
+def watermark_tuning_job(spark: SparkSession, root: str) -> DataFrame:
+    lay = layers(spark, root)
+    valid = lay.one_per_position(lay.valid_with_positions((*RULE_FIELDS, "outcome")))
+    columns = [*POSITION, "kafka_ts", "event_ts", "source", "outcome"]
+    return stream_health.watermark_tuning(materialize(valid.select(*columns), "valid_times"))
+
+
+def recover_quarantined_job(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Misspelled messages won back from quarantine and added to the clean table, which is written first
+    if the lake has none. Returns the events added."""
+    lay = layers(spark, root).parsed_once()
+    lake = Lake(spark, lake_root or new_run_dir(spark, "recovered"))
+    if not lake.exists("silver", "events"):
+        lake.append(lay.clean_events(), "silver", "events", CLEAN_LAYOUT)
+    found = materialize(recovery.recovered_events(
+        quarantine_rows(lay.classified_fields(), keep=POSITION),
+        lake.read("silver", "events", CLEAN_EVENTS)), "recovered_events")
+    lake.append(found.drop("rejection_reason"), "silver", "events", CLEAN_LAYOUT)
+    return found
+
+
 # -- replay -----------------------------------------------------------------------------------
 def replay_raw_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild the clean, quarantine and alert tables from the landed archive, in batch, into a
     new lake folder (never into tables a stream writes). Re-landed positions count once, the
     earliest landing standing for them."""
-    use_utc(spark)
-    archive = read_or_empty(spark, table_path(root, "landed_messages"), RAW_EVENTS)
-    built = rebuild(MessageLayers.from_archive(archive), Lake(spark, out or new_run_dir(spark, "replay_raw")),
+    built = rebuild(MessageLayers.from_archive(archive(spark, root)), Lake(spark, out or new_run_dir(spark, "replay_raw")),
                     ("events", "quarantine", "alerts_bruteforce", "alerts_portscan", "alerts_sqli"))
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit({"events": "clean_events"}.get(name, name)).alias("table_name"), "row_count")
@@ -330,6 +394,20 @@ def replay_raw_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     return reduce(DataFrame.unionByName, counts)
 
 
+def backfill_lake_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A new lake from the landed archive and the topic as one history. Where both hold a position, its
+    earliest landing in the archive stands for the message. Returns the rows of each table and day."""
+    landed = (archive(spark, root).withColumn("_again", F.lit(False))
+              .unionByName(land_messages(read_messages(spark, root)).withColumn("_again", F.lit(True))))
+    raw = dedup.keep_first(landed, POSITION, ["_again", "ingested_at"]).drop("_again")
+    lake = Lake(spark, out or new_run_dir(spark, "backfilled"))
+    lake.replace({("bronze", "raw_events"): raw})
+    raw = lake.read("bronze", "raw_events", RAW_EVENTS)
+    built = rebuild(MessageLayers(raw, positions_unique=True), lake,
+                    ("quarantine", "events", "alerts_bruteforce", "alerts_portscan", "alerts_sqli"))
+    return day_counts({"raw_events": raw, **built})
+
+
 # -- gated mart refresh -----------------------------------------------------------------------
 def refresh_marts_job(spark: SparkSession, root: str, as_of=None, lake_root: str | None = None,
                       limit_minutes: int = DEFAULTS.freshness_limit_minutes) -> DataFrame:

@@ -395,3 +395,86 @@ counted AS (
 steps AS (SELECT DISTINCT alert_type, n AS threshold FROM counted WHERE n > 0)
 SELECT s.alert_type, s.threshold, count(*) AS alerts, count(DISTINCT c.src_ip) AS attackers
 FROM steps s JOIN counted c ON c.alert_type = s.alert_type AND c.n >= s.threshold GROUP BY 1, 2"""
+
+_LOGINS = """source = 'auth' AND outcome = 'success'"""
+
+COMPROMISED_ACCOUNT_ACCESS_SQL = COMPROMISED_LOGINS_SQL.replace("\nSELECT c.event_id", ",\nfallen AS (SELECT c.event_id", 1) + f"""),
+accounts AS (SELECT "user", min(event_ts) AS compromised_at FROM fallen GROUP BY 1)
+SELECT c."user", c.host, c.src_ip, a.compromised_at, count(*) AS logins, min(c.event_ts) AS first_login,
+       max(c.event_ts) AS last_login,
+       EXISTS (SELECT 1 FROM fallen f WHERE f."user" = c."user" AND f.src_ip = c.src_ip) AS attacker_address
+FROM clean c JOIN accounts a ON c."user" = a."user"
+WHERE {_LOGINS} AND c.event_ts >= a.compromised_at GROUP BY ALL"""
+
+# The period before, as a query of its own, as its steps have the same names.
+_LOGINS_BEFORE = f"""SELECT * FROM (WITH {_layers(_ARCHIVE)} SELECT "user", host FROM clean WHERE {_LOGINS}
+  AND "user" IS NOT NULL AND host IS NOT NULL)"""
+
+NEW_HOST_LOGINS_SQL = f"""WITH before AS ({_LOGINS_BEFORE}), {_layers(_TOPIC)}
+SELECT "user", host, min(event_ts) AS first_login, count(*) AS logins, list_sort(list(DISTINCT src_ip)) AS src_ips,
+       (SELECT list_sort(list(DISTINCT b.host)) FROM before b WHERE b."user" = c."user") AS usual_hosts
+FROM clean c WHERE {_LOGINS} AND "user" IN (SELECT "user" FROM before) AND host IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM before b WHERE b."user" = c."user" AND b.host = c.host)
+GROUP BY "user", host"""
+
+RETURNING_ATTACKERS_SQL = f"""WITH {_layers(_TOPIC)}, {_STORED}
+SELECT c.src_ip, c.source, c.host, a.risk_score, a.last_seen, count(*) AS events,
+       min(c.event_ts) AS first_event_ts, max(c.event_ts) AS last_event_ts
+FROM clean c JOIN actors a ON c.src_ip = a.src_ip AND c.event_ts > a.last_seen GROUP BY ALL"""
+
+SLOW_PORT_SCANS_SQL = f"""WITH {_layers(_TOPIC)},
+flows AS (SELECT *, CAST(event_ts AS DATE) AS day FROM clean WHERE source = 'firewall'),
+busiest AS (SELECT day, src_ip, max(ports) AS ports FROM (
+  SELECT day, src_ip, count(DISTINCT dst_port) AS ports FROM flows
+  GROUP BY day, src_ip, date_trunc('minute', event_ts)) GROUP BY 1, 2)
+SELECT f.day, f.src_ip, count(DISTINCT dst_port) AS distinct_ports, b.ports AS busiest_minute_ports,
+       count(*) AS connection_attempts,
+       coalesce(list_sort(list(DISTINCT dst_ip) FILTER (WHERE dst_ip IS NOT NULL)), []) AS target_hosts
+FROM flows f JOIN busiest b ON f.day = b.day AND f.src_ip = b.src_ip WHERE b.ports < 20
+GROUP BY f.day, f.src_ip, b.ports HAVING count(DISTINCT dst_port) >= 20"""
+
+LONGEST_SILENCES_SQL = f"""WITH {_layers(_TOPIC)},
+gaps AS (SELECT host, kafka_ts AS silent_from,
+                lead(kafka_ts) OVER (PARTITION BY host ORDER BY kafka_ts) AS silent_until,
+                max(kafka_ts) OVER (PARTITION BY host) AS last_seen
+         FROM clean WHERE host IS NOT NULL),
+longest AS (SELECT * FROM gaps QUALIFY row_number() OVER (PARTITION BY host ORDER BY
+  coalesce(silent_until, (SELECT max(kafka_ts) FROM clean)) - silent_from DESC, silent_from,
+  silent_until IS NULL) = 1)
+SELECT host, silent_from, silent_until, (SELECT count(*) FROM clean c WHERE c.host IS DISTINCT FROM l.host
+         AND c.kafka_ts > l.silent_from AND (l.silent_until IS NULL OR c.kafka_ts < l.silent_until))
+         AS events_elsewhere, last_seen
+FROM longest l"""
+
+WATERMARK_TUNING_SQL = f"""WITH {_layers(_TOPIC)},
+fed AS (SELECT 'events' AS table_name, *, event_ts AS kept_until FROM valid
+  UNION ALL SELECT 'alerts_bruteforce', *, date_trunc('minute', event_ts) + INTERVAL 59999999 MICROSECOND
+  FROM valid WHERE source = 'auth' AND outcome = 'failure'
+  UNION ALL SELECT 'alerts_portscan', *, date_trunc('minute', event_ts) + INTERVAL 59999999 MICROSECOND
+  FROM valid WHERE source = 'firewall'),
+behind AS (SELECT table_name, epoch_us(max(event_ts) OVER earlier) - epoch_us(kept_until) AS late,
+                  epoch_us(max(least(event_ts, kafka_ts)) OVER earlier) - epoch_us(kept_until) AS late_true
+           FROM fed WINDOW earlier AS (PARTITION BY table_name ORDER BY kafka_ts, topic, "partition", "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+delays AS (SELECT DISTINCT table_name, unnest([0, CAST(ceil(greatest(late, 0) / 6e7) AS BIGINT),
+                                               CAST(ceil(greatest(late_true, 0) / 6e7) AS BIGINT)]) AS delay_minutes
+           FROM behind)
+SELECT d.table_name, d.delay_minutes, count_if(late > d.delay_minutes * 60000000) AS lost,
+       count_if(late_true > d.delay_minutes * 60000000) AS lost_true_clocks
+FROM delays d JOIN behind b ON d.table_name = b.table_name
+WHERE d.delay_minutes IS NOT NULL GROUP BY 1, 2"""
+
+# Both inputs as one log: of a position the archive's earliest landing, else the topic's message.
+_HISTORY = f"""SELECT topic, "partition", "offset", kafka_ts, raw_json FROM (
+    SELECT *, 0 AS again FROM ({_ARCHIVE}) UNION ALL BY NAME SELECT *, 1 AS again FROM ({_TOPIC}))
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY again) = 1"""
+
+BACKFILLED_LAKE_SQL = f"""WITH {_layers(_HISTORY)}, {_detections('valid')},
+days AS (
+  SELECT 'raw_events' AS table_name, kafka_ts AS dated FROM landed
+  UNION ALL SELECT 'quarantine', kafka_ts FROM classified WHERE rejection_reason IS NOT NULL
+  UNION ALL SELECT 'events', event_ts FROM clean
+  UNION ALL SELECT 'alerts_bruteforce', window_start FROM bf
+  UNION ALL SELECT 'alerts_portscan', window_start FROM ps
+  UNION ALL SELECT 'alerts_sqli', event_ts FROM sqli)
+SELECT table_name, CAST(dated AS DATE) AS day, count(*) AS row_count FROM days GROUP BY 1, 2"""
