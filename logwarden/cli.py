@@ -23,6 +23,7 @@ from logwarden.plans import batch, streamed_lake
 from logwarden.session import build_session, use_utc
 from logwarden.sources.lake import Lake
 from logwarden.sources.topic import read_topic_stream
+from logwarden.streaming.compaction import compact
 from logwarden.streaming.lake_job import SecurityLakeJob
 
 log = logging.getLogger("logwarden")
@@ -66,6 +67,14 @@ BATCH_JOBS = {
     "attack_targets": batch.attack_targets_job,
     "threshold_tuning": batch.threshold_tuning_job,
     "unique_ips_over_time": batch.unique_ips_over_time_job,
+    "compromised_account_access": batch.compromised_account_access_job,
+    "new_host_logins": batch.new_host_logins_job,
+    "returning_attackers": batch.returning_attackers_job,
+    "slow_port_scans": batch.slow_port_scans_job,
+    "longest_silences": batch.longest_silences_job,
+    "watermark_tuning": batch.watermark_tuning_job,
+    "recover_quarantined": batch.recover_quarantined_job,
+    "backfill_lake": batch.backfill_lake_job,
 }
 
 
@@ -101,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     o.add_argument("--lake", required=True)
     e = sub.add_parser("repair", help="rebuild a lake's clean events and windowed alerts from its raw table")
     e.add_argument("--lake", required=True)
+    c = sub.add_parser("compact", help="copy what a lake gained into few large files, in <lake>/compacted")
+    c.add_argument("--lake", required=True)
     m = sub.add_parser("publish", help="publish a lake's clean events as they come")
     m.add_argument("--lake", required=True)
     m.add_argument("--checkpoints", help="as given to stream")
@@ -159,6 +170,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    compact(Lake(spark, args.lake))
+    return 0
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     job = SecurityLakeJob(spark, Lake(spark, args.lake, checkpoints=args.checkpoints), source=None)
     job.publish(folder=args.out, bootstrap_servers=args.bootstrap_servers, topic=args.topic,
@@ -188,7 +204,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 COMMANDS = {"batch": _batch, "stream": _stream, "check-freshness": _check_freshness, "refresh": _refresh,
-            "overview": _overview, "repair": _repair, "publish": _publish}
+            "overview": _overview, "repair": _repair, "compact": _compact, "publish": _publish}
 
 
 if __name__ == "__main__":
