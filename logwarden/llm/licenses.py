@@ -49,7 +49,7 @@ def scan(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "te
 
     license_id is set where the whole text is a known licence, notice_ids lists the licences that a
     line of it names. A null text has a null digest; a text without letters or digits matches
-    nothing. Rows that repeat a key are taken as one document. ``known`` has license_id and text;
+    nothing. Each row is one document, also if its key is null or repeated. ``known`` has license_id and text;
     of licences with the same digest the first by name is reported. Spark sends ``known`` to every
     task if it is small and shuffles both sides if not.
     """
@@ -59,12 +59,14 @@ def scan(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "te
     units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), _digest(F.col("text")).alias("digest"))),
                      F.coalesce(F.transform(lines, lambda line: F.struct(F.lit(False).alias("whole"), F.sha2(line, 256).alias("digest"))),
                                 F.array()))
+    # Rows with the same key and text have the same result, so they are counted and then repeated.
     found = (docs.select(docs[key].alias("key"), canonical(docs[text]).alias("text"))
-             .select("key", F.inline(units))
+             .select("key", F.xxhash64("text").alias("same"), F.inline(units))
              .join(digests, F.col("digest") == F.col("known"), "left")
              .filter("whole or license_id is not null"))
-    return (found.groupBy("key")
-            .agg(F.max(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"),
+    return (found.groupBy("key", "same")
+            .agg(F.count_if("whole").alias("rows"), F.max(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"),
                  F.min(F.when(F.col("whole"), F.col("license_id"))).alias("license_id"),
                  F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license_id")))).alias("notice_ids"))
-            .withColumnRenamed("key", key))
+            .select(F.col("key").alias(key), "text_digest", "license_id", "notice_ids",
+                    F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("row")).drop("row"))

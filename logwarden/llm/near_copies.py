@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.components import connected
+from logwarden.llm.row_keys import with_ids, with_row_keys
 from logwarden.llm.subset import rows_of
 from logwarden.llm.words import U64, Words, mixed, slices, window_hashes, words_of
 from logwarden.session import materialize
@@ -292,7 +293,24 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     Linked documents share at least ``least`` hundredths of their distinct shingles of five
     words, in lower case; component_id is the smallest key reachable by links, and kept marks that
     document. A null text or one without words has no shingles and is a component of its own.
+
+    Each row is one document. Rows that share a key share what becomes of it. A row without a key is not kept
+    beside one that has a key; of a component without any key one row is kept, and component_id is null.
     """
+    rows, made = with_row_keys(docs, key, text)
+    found = with_ids(_components(rows, "key", "text", least), made)
+    if made is not None:
+        # One row for each component: its smallest id, and the row that stands for it if it has none.
+        named = found.groupBy("component_id").agg(F.min("id").alias("least_id"))
+        found = (found.join(named, "component_id")
+                 .withColumn("kept", F.when(F.col("least_id").isNull(), F.col("kept"))
+                             .otherwise(F.coalesce(F.col("id") == F.col("least_id"), F.lit(False))))
+                 .withColumn("component_id", F.col("least_id")))
+    return found.select(F.col("id").alias(key), "n_shingles", "component_id", "kept")
+
+
+def _components(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    """What :func:`components` gives where each row has a key of its own."""
     described = materialize(_described(docs, key, text, rows := band_rows(least)), "sketches")
     # Documents with equal sets are one from here on, however many there are.
     sets_ = described.filter("n > 0").groupBy("whole", "n").agg(F.min("key").alias("first"), F.count("*").alias("copies"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.fm_index import FMIndex
+from logwarden.llm.row_keys import with_ids, with_row_keys
 from logwarden.llm.subset import rows_of
 from logwarden.llm.words import U64, Words, joined, mixed, slices, window_hashes, words_of
 from logwarden.session import materialize
@@ -210,9 +211,10 @@ def removed(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
     """key, n_words, n_removed and kept_sha256 of each document.
 
     A word is removed if a window of words over it also starts anywhere else. kept_sha256 is that of
-    the other words with one space between them. A null text has no words. Each key is one document.
+    the other words with one space between them. A null text has no words. Each row is one document, also
+    if its key is null or other rows have the same.
     """
-    docs = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
+    docs, made = with_row_keys(docs, key, text)
     documents = materialize(_documents(docs, window), "document-words")
     spread = documents.select("key", F.explode("anchors").alias("anchor"))
     often = spread.groupBy("anchor").count().filter("count > 1").select("anchor")
@@ -247,6 +249,6 @@ def removed(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
 
     shorter = (rows_of(docs, spans.select("key"), "key").join(spans, "key")
                .mapInArrow(cut, "key long, n_removed long, kept_sha string"))
-    return (documents.select("key", "n_words", "sha").join(shorter, "key", "left")
-            .select(F.col("key").alias(key), "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+    return (with_ids(documents.select("key", "n_words", "sha").join(shorter, "key", "left"), made)
+            .select(F.col("id").alias(key), "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
                     F.coalesce("kept_sha", "sha").alias("kept_sha256")))
