@@ -1,66 +1,52 @@
-"""Compressed full-text index over a sequence of symbols, searched backwards for many patterns at once."""
+"""Full-text index over a sequence of symbols, searched backwards for many patterns at once."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from logwarden.llm.words import U64
 
+def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
+    """Starts of all suffixes, ordered by their first ``depth`` symbols or more.
 
-class WaveletMatrix:
-    """Counts of a symbol before a place: one packed row of bits for each bit of the symbols."""
-
-    def __init__(self, symbols: np.ndarray, size: int):
-        self.levels = []
-        for bit in range(max(1, (size - 1).bit_length()) - 1, -1, -1):
-            ones = (symbols >> bit & 1).astype(bool)
-            packed = np.packbits(np.append(ones, np.zeros(64 + -len(ones) % 64, bool)), bitorder="little").view(U64)
-            before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)]).astype(np.int32)
-            zeros = len(ones) - int(ones.sum())
-            self.levels.append((bit, packed, before, zeros))
-            symbols = np.concatenate([symbols[~ones], symbols[ones]])
-
-    def rank(self, symbols: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
-        """For each symbol and place, where the search goes on in the sorted last level."""
-        places = list(places)
-        for bit, packed, before, zeros in self.levels:
-            one = (symbols >> bit & 1).astype(bool)
-            for k, at in enumerate(places):
-                word = at >> 6
-                ones = before[word] + np.bitwise_count(packed[word] & ((U64(1) << (at & 63).astype(U64)) - U64(1)))
-                places[k] = np.where(one, zeros + ones, at - ones)
-        return places
+    Each round compares twice as many symbols, and only of suffixes that still equal another one.
+    """
+    order = np.argsort(text, kind="stable")
+    found, ties, known = text[order], np.arange(len(text)), 1
+    rank = np.zeros(len(text), np.int64)
+    while True:
+        new = np.append(True, found[1:] != found[:-1])
+        heads = np.flatnonzero(new)
+        rank[order[ties]] = np.repeat(ties[heads], np.diff(np.append(heads, len(ties))))
+        ties = ties[~(new & np.append(new[1:], True))]
+        if known >= depth or not len(ties):
+            return order
+        own = order[ties]
+        after = own + known
+        # The end of the text comes before every symbol.
+        found = rank[own] << 32 | np.where(after < len(text), rank[np.minimum(after, len(text) - 1)] + 1, 0)
+        by = np.argsort(found, kind="stable")
+        found, order[ties] = found[by], own[by]
+        known *= 2
 
 
 class FMIndex:
-    """Finds how often runs of up to ``depth`` symbols occur in a text of symbols below ``size``.
+    """Finds how often runs of up to ``depth`` symbols occur in a text.
 
-    The text ends with a symbol that is never searched.
+    The text ends with a symbol that is never searched. The places of each symbol in the column of symbols
+    before the ordered suffixes lie in one sorted array, so that a step of a search is one look-up in it,
+    whatever the number of different symbols.
     """
 
-    def __init__(self, text: np.ndarray, size: int, depth: int):
+    def __init__(self, text: np.ndarray, depth: int):
         text = np.asarray(text, np.int64)
-        # Order all suffixes by their first `depth` symbols or more, twice as many in each round.
-        rank, known = text + 1, 1
-        while known < depth:
-            after = np.zeros(len(text), np.int64)
-            after[:-known] = rank[known:]
-            _, rank = np.unique(rank << 32 | after, return_inverse=True)
-            rank, known = rank.astype(np.int64) + 1, 2 * known
-        order = np.argsort(rank, kind="stable")
-        last = text[order - 1]  # the symbol before each suffix; the first suffix has the text's last
-        self.length, self.matrix = len(text), WaveletMatrix(last, size)
-        # Symbol s fills the sorted last level from `level`, and begins the suffixes from `first`.
-        starts = np.arange(size)
-        self.level = self.matrix.rank(starts, np.zeros(size, np.int64))[0]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=size))])[:-1]
+        before = text[suffix_order(text, depth) - 1]  # the first suffix has the text's last symbol
+        self.places = np.sort(before << 32 | np.arange(len(text)))
 
     def everywhere(self, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The range of suffixes that start with nothing, for so many searches."""
-        return np.zeros(count, np.int64), np.full(count, self.length)
+        return np.zeros(count, np.int64), np.full(count, len(self.places))
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ranges of suffixes that start with each symbol followed by what was searched so far."""
-        shift = self.first[symbols] - self.level[symbols]
-        low, high = self.matrix.rank(symbols, low, high)
-        return low + shift, high + shift
+        symbols = symbols << 32
+        return np.searchsorted(self.places, symbols | low), np.searchsorted(self.places, symbols | high)

@@ -3,7 +3,7 @@
 Every window of words belongs to the smallest hash of a short run of words in it, its anchor, so equal
 windows share an anchor wherever they stand. Neighbouring windows of one anchor form a passage. Only
 passages whose anchor occurs more than once can repeat; they go to the shard of their anchor, which
-builds a compressed index of its distinct passages and searches each of them in it. The work grows
+builds a full-text index of its distinct passages and searches each of them in it. The work grows
 with the text, not with the number of shards times the text. Where an anchor has very many passages, such
 as one in a notice on every page, their windows are counted one by one instead, spread by the window.
 """
@@ -27,8 +27,8 @@ from logwarden.session import materialize
 WINDOW = 35
 #: Words of the runs that anchors are chosen from.
 ANCHOR = 8
-#: Words indexed at once; an anchor's passages stay together.
-SHARD_WORDS = 1_000_000
+#: Words indexed at once, few enough for a processor's cache; an anchor's passages stay together.
+SHARD_WORDS = 200_000
 #: An anchor whose distinct passages have more words is not indexed; its windows are counted.
 GROUP_WORDS = 100_000
 
@@ -76,7 +76,7 @@ def covered(texts: list[list[bytes]], copies: np.ndarray, window: int) -> list[n
     repeats = np.zeros(len(text), bool)
     for k in np.flatnonzero(copies > 1):
         repeats[starts[k] : starts[k] + lengths[k] - window + 1] = True
-    index = FMIndex(text, len(known) + 1, window)
+    index = FMIndex(text, window)
 
     def repeated(last: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Which runs of up to a window's size, by their last word, occur twice or more."""
