@@ -277,3 +277,34 @@ def test_late_rows_are_counted_over_every_trigger(spark):
         spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", remembered)
     # The first late row comes before the watermark has moved.
     assert len(query.recentProgress) <= 2 and late.of(query) == 5
+
+
+def test_only_rows_with_a_match_are_compared_whole(spark):
+    """Rows that the table lacks are written where they are; a batch that is there in part is completed."""
+    from logwarden.operators.matching import repeated_hashes, told_apart
+
+    old = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k int, v string")
+    new = spark.createDataFrame([(2, None), (3, "c"), (4, "d"), (5, "e"), (5, "e")], "k int, v string")
+    alone, others = told_apart(new, ["k", "v"], repeated_hashes(["k", "v"], old, new).cache())
+    assert [tuple(r) for r in alone.collect()] == [(4, "d")]
+    assert sorted(r.k for r in others.collect()) == [2, 3, 5, 5]
+
+
+def test_landing_and_appending_new_messages_shuffles_no_text(spark, monkeypatch):
+    from logwarden.sources.lake import Lake
+
+    plans, append = {}, Lake.append
+
+    def watched(self, df, layer, name, partition_by=()):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        return append(self, df, layer, name, partition_by)
+
+    monkeypatch.setattr(Lake, "append", watched)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    job = lake_job(spark, f"{work}/feed", lake_root=f"{work}/lake")
+    for first in (0, 100):
+        _write_batch(spark, f"{work}/feed", auth_failures(12, T + dt.timedelta(minutes=first), "198.51.100.1", first))
+        job.drain(("raw_events", "quarantine"))
+        for name in ("raw_events", "parsed_events"):
+            assert not {"Aggregate", "Join", "RebalancePartitions", "RepartitionByExpression"} & set(
+                plans[name].replace("[", " ").split())
