@@ -308,3 +308,25 @@ def test_landing_and_appending_new_messages_shuffles_no_text(spark, monkeypatch)
         for name in ("raw_events", "parsed_events"):
             assert not {"Aggregate", "Join", "RebalancePartitions", "RepartitionByExpression"} & set(
                 plans[name].replace("[", " ").split())
+
+
+def test_a_drain_leaves_few_partitions_of_state_and_their_snapshots(spark):
+    """The next drain loads the state as it is, however many rows have gone through it before."""
+    import os
+    from dataclasses import replace
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    feed = f"{work}/feed"
+    _write_batch(spark, feed, auth_failures(12, T, "198.51.100.1", 0))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job = lake_job(spark, feed, lake_root=f"{work}/lake")
+    job.settings = replace(job.settings, state_partitions=3)
+    job.drain(("raw_events", "events", "alerts_bruteforce"))
+    for name in ("events", "alerts_bruteforce"):
+        state = f"{job.lake.checkpoint(name)}/state/0"
+        partitions = [p for p in os.listdir(state) if p.isdigit()]
+        assert sorted(partitions) == ["0", "1", "2"]
+        for p in partitions:
+            assert any(f.endswith(".zip") for f in os.listdir(f"{state}/{p}"))
+            assert not any(f.endswith(".changelog") for f in os.listdir(f"{state}/{p}"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
